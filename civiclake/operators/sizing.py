@@ -1,0 +1,20 @@
+"""Broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we hint as a broadcast side. Beyond it the join shuffles both sides
+# and adaptive execution may still pick a broadcast from runtime statistics.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting runs a job, so this is for small dimension-like inputs whose plans are cheap
+    to evaluate (a Parquet scan, a tiny aggregate). The limit keeps the count bounded.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
