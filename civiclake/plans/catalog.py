@@ -1,37 +1,277 @@
-"""Query functions of (spark, base_dir): each reads the input tables under ``base_dir``
-and returns the job's result as a lazy DataFrame."""
+"""Query functions of (spark, base_dir).
+
+Each reads the input tables under ``base_dir`` (Parquet datasets named after the table)
+and returns the job's result as a lazy DataFrame. Jobs with side effects write under the
+session's workspace folder (see ``civiclake.session.workspace``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import names, notifications, population
+from civiclake.plans import geo, indicators, names, notifications, population, portal, quality
 from civiclake.sources.tables import read_table
 
 
-def _notices(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "notices")
+def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_table(spark, base, name)
+
+
+def _silver(spark: SparkSession, base: str) -> DataFrame:
+    return notifications.build_silver(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def _gold(spark: SparkSession, base: str) -> DataFrame:
+    return notifications.gold_from_silver(_silver(spark, base))
+
+
+def _rates(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.rate_per_100k_by_city_year(_silver(spark, base))
+
 
+def _coords(spark: SparkSession, base: str) -> DataFrame:
+    return geo.build_municipality_coordinates(_t(spark, base, "municipality_lists"), _t(spark, base, "station_replies"))
 
-def _population(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "city_population")
 
+def _store_paths(spark: SparkSession, base: str) -> DataFrame:
+    return _t(spark, base, "raw_files").select("path")
+
+
+# --- notifications: cleaning, silver, gold and rejects ---------------------------------
 
 def clean_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.clean_notifications(_notices(spark, base))
+    return notifications.clean_notifications(_t(spark, base, "notices"))
 
 
 def build_silver_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.build_silver(_notices(spark, base), _population(spark, base))
+    return _silver(spark, base)
 
 
 def build_gold_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.build_gold(_notices(spark, base), _population(spark, base))
+    return _gold(spark, base)
 
 
-def match_city_names(spark: SparkSession, base: str) -> DataFrame:
-    return names.match_city_names(_notices(spark, base), _population(spark, base))
+def quarantine_rejected_notifications(spark: SparkSession, base: str) -> DataFrame:
+    return notifications.quarantine_rejected(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def notification_validation_report(spark: SparkSession, base: str) -> DataFrame:
+    return notifications.validation_report(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def attach_city_population(spark: SparkSession, base: str) -> DataFrame:
+    return notifications.attach_city_population(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+# --- data quality -----------------------------------------------------------------------
+
+def parse_notification_dates(spark: SparkSession, base: str) -> DataFrame:
+    return quality.parse_notification_dates(_t(spark, base, "notices"))
+
+
+def parse_ages(spark: SparkSession, base: str) -> DataFrame:
+    return quality.parse_ages(_t(spark, base, "notices"))
+
+
+def duplicate_notification_rows(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_notification_rows(_t(spark, base, "notices"))
+
+
+def file_overlap_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.file_overlap_report(_t(spark, base, "notices"))
+
+
+def late_notification_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.late_notification_report(_t(spark, base, "notices"))
+
+
+def approx_distinct_records(spark: SparkSession, base: str) -> DataFrame:
+    return quality.approx_distinct_records(_t(spark, base, "notices"))
+
+
+def approx_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return quality.approx_age_quantiles(_silver(spark, base))
 
 
+# --- population dimension -------------------------------------------------------------
+
 def population_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return population.population_dimension(_population(spark, base))
+    return population.population_dimension(_t(spark, base, "city_population"))
+
+
+def population_coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    return population.population_coverage_report(_t(spark, base, "city_population"))
+
+
+def impute_missing_population(spark: SparkSession, base: str) -> DataFrame:
+    return population.impute_missing_population(_t(spark, base, "city_population"))
+
+
+def ambiguous_population_names(spark: SparkSession, base: str) -> DataFrame:
+    return population.ambiguous_population_names(_t(spark, base, "city_population"))
+
+
+# --- city names -----------------------------------------------------------------------
+
+def normalize_city_names(spark: SparkSession, base: str) -> DataFrame:
+    return names.normalize_city_names(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def match_city_names(spark: SparkSession, base: str) -> DataFrame:
+    return names.match_city_names(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def similar_name_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return names.similar_name_pairs(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+def approx_similar_name_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return names.similar_name_pairs(_t(spark, base, "notices"), _t(spark, base, "city_population"), exact=False)
+
+
+def unmatched_city_spellings(spark: SparkSession, base: str) -> DataFrame:
+    n = _t(spark, base, "notices")
+    return names.unmatched_city_spellings(n, names.match_city_names(n, _t(spark, base, "city_population")))
+
+
+def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    n = _t(spark, base, "notices")
+    return names.city_spelling_variants(n, names.match_city_names(n, _t(spark, base, "city_population")))
+
+
+def name_variant_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return names.name_variant_clusters(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
+# --- indicators -----------------------------------------------------------------------
+
+def rate_per_100k_by_city_year(spark: SparkSession, base: str) -> DataFrame:
+    return _rates(spark, base)
+
+
+def counts_by_age_band_year(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.counts_by_age_band_year(_gold(spark, base))
+
+
+def violence_type_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.violence_type_by_year(_silver(spark, base))
+
+
+def repeat_share_by_city(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.repeat_share_by_city(_gold(spark, base))
+
+
+def top_cities_by_rate(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.top_cities_by_rate(_rates(spark, base))
+
+
+def yoy_change_by_city(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.yoy_change_by_city(_rates(spark, base))
+
+
+def rolling_three_year_rate(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.rolling_three_year_rate(_rates(spark, base))
+
+
+def monthly_counts_by_city(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.monthly_counts_by_city(_silver(spark, base))
+
+
+def place_by_race_group(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.place_by_race_group(_gold(spark, base))
+
+
+def notifications_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.notifications_rollup(_gold(spark, base))
+
+
+def age_band_pivot_by_city(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.age_band_pivot_by_city(_gold(spark, base))
+
+
+def forecast_next_year_counts(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.forecast_next_year_counts(_rates(spark, base))
+
+
+def monthly_count_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.monthly_count_outliers(indicators.monthly_counts_by_city(_silver(spark, base)))
+
+
+# --- geography ------------------------------------------------------------------------
+
+def build_municipality_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    return _coords(spark, base)
+
+
+def notifications_with_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    return geo.notifications_with_coordinates(_silver(spark, base), _coords(spark, base))
+
+
+def grid_density_map(spark: SparkSession, base: str) -> DataFrame:
+    return geo.grid_density_map(geo.notifications_with_coordinates(_silver(spark, base), _coords(spark, base)))
+
+
+def nearest_municipalities(spark: SparkSession, base: str) -> DataFrame:
+    return geo.nearest_municipalities(_coords(spark, base))
+
+
+# --- portal feed ----------------------------------------------------------------------
+
+def explode_manifest_resources(spark: SparkSession, base: str) -> DataFrame:
+    return portal.explode_manifest_resources(_t(spark, base, "portal_manifests"))
+
+
+def current_manifest_resources(spark: SparkSession, base: str) -> DataFrame:
+    return portal.current_manifest_resources(_t(spark, base, "portal_manifests"))
+
+
+def detect_resource_changes(spark: SparkSession, base: str) -> DataFrame:
+    cur = portal.current_manifest_resources(_t(spark, base, "portal_manifests"))
+    return portal.detect_resource_changes(cur, _t(spark, base, "landing_state"), _store_paths(spark, base))
+
+
+def _receipts(spark: SparkSession, base: str) -> DataFrame:
+    cur = portal.current_manifest_resources(_t(spark, base, "portal_manifests"))
+    return portal.land_changed_resources(
+        cur, _t(spark, base, "landing_state"), _store_paths(spark, base), _t(spark, base, "resource_fetches")
+    )
+
+
+def upsert_landing_state(spark: SparkSession, base: str) -> DataFrame:
+    return portal.upsert_landing_state(_t(spark, base, "landing_state"), _receipts(spark, base))
+
+
+def landing_file_names(spark: SparkSession, base: str) -> DataFrame:
+    return portal.landing_file_names(_t(spark, base, "portal_manifests"))
+
+
+def split_fetch_replies(spark: SparkSession, base: str) -> DataFrame:
+    return portal.split_fetch_replies(_t(spark, base, "resource_fetches"))
+
+
+def gunzip_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return portal.gunzip_payloads(_t(spark, base, "resource_fetches"))
+
+
+def latest_stamp_per_url(spark: SparkSession, base: str) -> DataFrame:
+    return portal.latest_stamp_per_url(_t(spark, base, "portal_manifests"))
+
+
+def withdrawn_resources(spark: SparkSession, base: str) -> DataFrame:
+    return portal.withdrawn_resources(_t(spark, base, "portal_manifests"), _t(spark, base, "landing_state"), _store_paths(spark, base))
+
+
+def landing_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return portal.landing_name_collisions(_t(spark, base, "portal_manifests"))
+
+
+def dataset_freshness_report(spark: SparkSession, base: str) -> DataFrame:
+    return portal.dataset_freshness_report(_t(spark, base, "portal_manifests"), _t(spark, base, "landing_state"), _store_paths(spark, base))
+
+
+def fetch_failure_summary(spark: SparkSession, base: str) -> DataFrame:
+    return portal.fetch_failure_summary(_t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"))
+
+
+def manifest_change_log(spark: SparkSession, base: str) -> DataFrame:
+    return portal.manifest_change_log(_t(spark, base, "portal_manifests"))
