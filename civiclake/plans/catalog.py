@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, names, notifications, population, portal, quality
+from civiclake.plans import geo, indicators, landing, layers, names, notifications, population, portal, quality
+from civiclake.sources import landed_csv
+from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
 
 
@@ -275,3 +277,37 @@ def fetch_failure_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def manifest_change_log(spark: SparkSession, base: str) -> DataFrame:
     return portal.manifest_change_log(_t(spark, base, "portal_manifests"))
+
+
+# --- landed files and bronze ------------------------------------------------------------
+
+def load_bronze_notifications(spark: SparkSession, base: str) -> DataFrame:
+    return landed_csv.load_bronze_notifications(_t(spark, base, "raw_files"))
+
+
+def raw_header_report(spark: SparkSession, base: str) -> DataFrame:
+    return landed_csv.raw_header_report(_t(spark, base, "raw_files"))
+
+
+# --- jobs with side effects (write under the session workspace) -------------------------
+
+def land_changed_resources(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_workspace(spark, "landing")
+    return landing.run_landing(
+        spark, root, _t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"),
+        _t(spark, base, "raw_files"), _t(spark, base, "landing_state"),
+    )
+
+
+def refresh_notification_layers(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_workspace(spark, "refresh")
+    return layers.refresh_layers(
+        spark, root, _t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"),
+        _t(spark, base, "raw_files"), _t(spark, base, "landing_state"), _t(spark, base, "city_population"),
+    )
+
+
+def export_reload_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    path = fresh_workspace(spark, "exports", "coordinates_csv")
+    geo.export_coordinates_csv(_coords(spark, base), path)
+    return geo.read_coordinates_csv(spark, path)
