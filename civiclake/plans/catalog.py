@@ -13,6 +13,9 @@ from civiclake.plans import geo, indicators, landing, layers, names, notificatio
 from civiclake.sources import landed_csv
 from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
+from civiclake.streaming import bronze as s_bronze
+from civiclake.streaming import counts as s_counts
+from civiclake.streaming import silver as s_silver
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -311,3 +314,35 @@ def export_reload_coordinates(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_workspace(spark, "exports", "coordinates_csv")
     geo.export_coordinates_csv(_coords(spark, base), path)
     return geo.read_coordinates_csv(spark, path)
+
+
+# --- streaming jobs (read the table files as arriving files) ---------------------------
+
+def _stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, object]:
+    """A glob matching the table's Parquet file(s), so the file stream source sees them arrive."""
+    path = f"{base}/{name}.parque[t]"
+    return path, spark.read.parquet(f"{base}/{name}.parquet").schema
+
+
+def stream_bronze_notifications(spark: SparkSession, base: str) -> DataFrame:
+    src, schema = _stream_source(spark, base, "raw_files")
+    out = fresh_workspace(spark, "stream_bronze")
+    return s_bronze.stream_bronze(spark, src, schema, f"{out}/table", f"{out}/checkpoint")
+
+
+def stream_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
+    src, schema = _stream_source(spark, base, "notices")
+    out = fresh_workspace(spark, "stream_counts")
+    return s_counts.stream_monthly_counts(spark, src, schema, f"{out}/table", f"{out}/checkpoint")
+
+
+def watermarked_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
+    src, schema = _stream_source(spark, base, "notices")
+    out = fresh_workspace(spark, "stream_watermarked")
+    return s_counts.stream_watermarked_counts(spark, src, schema, f"{out}/table", f"{out}/checkpoint")
+
+
+def stream_silver_upsert(spark: SparkSession, base: str) -> DataFrame:
+    src, schema = _stream_source(spark, base, "notices")
+    out = fresh_workspace(spark, "stream_silver")
+    return s_silver.stream_silver(spark, src, schema, _t(spark, base, "city_population"), out)
