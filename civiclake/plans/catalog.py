@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, landing, layers, names, notifications, population, portal, quality
+from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality
 from civiclake.sources import landed_csv
 from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
@@ -346,3 +346,15 @@ def stream_silver_upsert(spark: SparkSession, base: str) -> DataFrame:
     src, schema = _stream_source(spark, base, "notices")
     out = fresh_workspace(spark, "stream_silver")
     return s_silver.stream_silver(spark, src, schema, _t(spark, base, "city_population"), out)
+
+
+# --- learned models -------------------------------------------------------------------
+
+def predict_repeat_violence(spark: SparkSession, base: str) -> DataFrame:
+    return models.predict_repeat_violence(spark, _gold(spark, base), fresh_workspace(spark, "models", "repeat_violence"))
+
+
+def cluster_municipalities(spark: SparkSession, base: str) -> DataFrame:
+    silver = _silver(spark, base).checkpoint()
+    with_coords = geo.notifications_with_coordinates(silver, _coords(spark, base))
+    return models.cluster_municipalities(with_coords, models.latest_population_by_code(silver))
