@@ -8,7 +8,8 @@ at least 90 (see ``civiclake.functions.similarity``) implies a large character o
 * 0.95 R(sorted tokens) >= 90 needs overlap >= 0.9 |sorted tokens of a|;
 * 0.95 T >= 90 needs overlap >= 0.9 |distinct sorted tokens| of a or of b
   (A and B have the multiset of the distinct tokens);
-* the substring case (1.5 <= q <= 8) needs every character of the shorter in the longer.
+* the substring case (1.5 <= q <= 8) needs every bigram of the shorter in the longer, so
+  the shorter name's rarest bigram is probed against the longer names' bigrams.
 
 If overlap(X, Y) >= o, then among the first |X| - o + 1 characters of X, in any fixed global
 order, at least one is in Y. So joining each string's *prefix* elements against the other
@@ -34,6 +35,11 @@ from civiclake.operators.sizing import broadcast_if_small
 # Lowest cutoff the prefix bounds above are derived for.
 MIN_CUTOFF = 90.0
 
+# Largest rank table (characters, tokens or bigrams) and name-statistics table hinted
+# for broadcast; larger ones are shuffled.
+RANKS_MAX_ROWS = 1_000_000
+STATS_MAX_ROWS = 500_000
+
 # Overlap fractions (numerator, denominator) per variant: raw text, sorted tokens,
 # distinct sorted tokens.
 _VARIANT_OVERLAP = {0: (9, 11), 1: (9, 10), 2: (9, 10)}
@@ -117,6 +123,77 @@ def token_signatures(names: DataFrame, name_col: str, tranks: DataFrame) -> Data
     return t.select("name", "len", "token", "prefix")
 
 
+def name_stats(names: DataFrame, name_col: str) -> DataFrame:
+    """Per name: character counts and token sizes used to bound its scores.
+
+    Columns: name, len, cnt (map of non-space character -> count), ws (white-space
+    characters), nt (tokens), nd (distinct tokens), slen (sorted-token text length),
+    dlen (distinct-token text length).
+    """
+    base = names.select(F.col(name_col).alias("name")).where(F.length("name") > 0).distinct()
+    chars = base.select("name", F.explode(F.regexp_extract_all("name", F.lit(r"(?s)(?U)[^\s]"), 0)).alias("c"))
+    counts = chars.groupBy("name", "c").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    cnt = counts.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("c", "n"))).alias("cnt"))
+    toks = _tokens(F.col("name"))
+    dtoks = F.array_distinct(toks)
+    sized = base.select(
+        "name",
+        F.length("name").alias("len"),
+        F.size(toks).alias("nt"),
+        F.size(dtoks).alias("nd"),
+        F.length(F.array_join(toks, " ")).alias("slen"),
+        F.length(F.array_join(dtoks, " ")).alias("dlen"),
+        F.length(F.regexp_replace("name", r"(?U)[^\s]", "")).alias("ws"),
+    )
+    return sized.join(cnt, "name", "left").withColumn("cnt", F.coalesce("cnt", F.create_map().cast("map<string,int>")))
+
+
+def score_upper_bound(lcnt, rcnt, l, r) -> F.Column:
+    """Upper bound of the near-length score from character overlap alone.
+
+    LCS(x, y) never exceeds the multiset overlap of x and y, so each ratio is bounded by
+    the overlap of non-space characters plus the fewest spaces either side can match.
+    ``l`` and ``r`` map the stat names (len, ws, nt, nd, slen, dlen) to columns.
+    """
+    ov = F.aggregate(
+        F.map_entries(lcnt), F.lit(0),
+        lambda acc, e: acc + F.least(e["value"], F.coalesce(F.element_at(rcnt, e["key"]), F.lit(0))),
+    )
+    r0 = 200.0 * (ov + F.least(l["ws"], r["ws"])) / (l["len"] + r["len"])
+    o1 = F.least(ov + F.least(l["nt"], r["nt"]) - 1, l["slen"], r["slen"])
+    r1 = 200.0 * o1 / (l["slen"] + r["slen"])
+    x = F.least(ov + F.least(l["nd"], r["nd"]) - 1, l["dlen"], r["dlen"])
+    t = F.greatest(200.0 * x / (x + l["dlen"]), 200.0 * x / (x + r["dlen"]), 200.0 * x / (l["dlen"] + r["dlen"]))
+    return F.greatest(r0, 0.95 * r1, 0.95 * t)
+
+
+def _grams(name: F.Column) -> F.Column:
+    """Distinct character bigrams of a name, plus its single characters."""
+    chars = F.regexp_extract_all(name, F.lit("(?s)."), 0)
+    bigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))), lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1)))
+    bigrams = F.filter(bigrams, lambda g: F.length(g) == 2)
+    return F.array_distinct(F.concat(bigrams, chars))
+
+
+def gram_ranks(names: DataFrame, name_col: str) -> DataFrame:
+    """Document frequency of each bigram and character among ``names``: (g, gfreq)."""
+    g = names.select(F.explode(_grams(F.col(name_col))).alias("g"))
+    return g.groupBy("g").agg(F.count(F.lit(1)).alias("gfreq"))
+
+
+def gram_signatures(names: DataFrame, name_col: str, granks: DataFrame) -> DataFrame:
+    """One row per (name, gram): name, len, g, probe. ``probe`` marks the name's rarest
+    bigram (its only character for one-character names): if the name is a substring of
+    another, the other holds that gram."""
+    base = names.select(F.col(name_col).alias("name")).where(F.length("name") > 0)
+    g = base.select("name", F.length("name").alias("len"), F.explode(_grams(F.col("name"))).alias("g"))
+    g = g.join(granks, "g", "left").withColumn("gfreq", F.coalesce("gfreq", F.lit(0)))
+    eligible = (F.length("g") == 2) | (F.col("len") == 1)
+    best = g.where(eligible).groupBy("name").agg(F.min(F.struct("gfreq", "g")).alias("b"))
+    g = g.join(best.select("name", F.col("b.g").alias("probe_g")), "name", "left")
+    return g.select("name", "len", "g", (F.col("g") == F.col("probe_g")).alias("probe"))
+
+
 def _pairs(j: DataFrame, prefix_is_left: bool) -> DataFrame:
     left, right = ("p_name", "f_name") if prefix_is_left else ("f_name", "p_name")
     return j.select(F.col(left).alias("left"), F.col(right).alias("right"))
@@ -127,7 +204,14 @@ def _near(a_len: str, b_len: str, num: int, den: int) -> F.Column:
     return F.least(a_len, b_len) * den >= F.greatest(a_len, b_len) * num
 
 
-def _candidates(lsig: DataFrame, rsig: DataFrame, ltok: DataFrame | None, rtok: DataFrame | None) -> DataFrame:
+def _candidates(
+    lsig: DataFrame,
+    rsig: DataFrame,
+    ltok: DataFrame | None,
+    rtok: DataFrame | None,
+    lgram: DataFrame,
+    rgram: DataFrame,
+) -> DataFrame:
     """Distinct candidate pairs (left, right) holding every pair that can score 90 or more."""
     def side(sig: DataFrame, tag: str) -> DataFrame:
         return sig.select(
@@ -149,12 +233,11 @@ def _candidates(lsig: DataFrame, rsig: DataFrame, ltok: DataFrame | None, rtok:
         )
     )
     cands = [_pairs(both, True)]
-    # Substring pairs: the rarest character of the shorter name occurs in the longer.
-    lfull = side(lsig, "f").where(F.col("variant") == 0)
-    rfull = side(rsig, "f").where(F.col("variant") == 0)
-    for prefix_side, full_side, is_left in ((lsig, rfull, True), (rsig, lfull, False)):
-        first = side(prefix_side, "p").where((F.col("variant") == 0) & (F.col("p_idx") == 1))
-        sub = first.join(full_side, ["variant", "c", "k"]).where(
+    # Substring pairs: the rarest bigram of the shorter name occurs in the longer.
+    for probe_side, full_side, is_left in ((lgram, rgram, True), (rgram, lgram, False)):
+        p = probe_side.where("probe").select(F.col("name").alias("p_name"), F.col("len").alias("p_len"), "g")
+        f = full_side.select(F.col("name").alias("f_name"), F.col("len").alias("f_len"), "g")
+        sub = p.join(f, "g").where(
             (F.col("p_len") < F.col("f_len")) & ~raw_near & (F.col("f_len") <= F.col("p_len") * 8)
         )
         cands.append(_pairs(sub, is_left))
@@ -190,20 +273,25 @@ def similarity_join(
     """
     if cutoff < MIN_CUTOFF:
         raise ValueError(f"cutoff must be at least {MIN_CUTOFF}, got {cutoff}")
-    lnames = left.select(F.col(left_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    rnames = right.select(F.col(right_col).alias("name")).where(F.col("name").isNotNull()).distinct()
+    lnames = left.select(F.col(left_col).alias("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
+    rnames = right.select(F.col(right_col).alias("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
+    # Rank tables are aggregates of the choice side (bounded by its alphabet, vocabulary
+    # and bigrams); they are broadcast after a size check. Signatures feed probes in both
+    # directions and the candidates feed two scorers, so each is materialized once in the
+    # checkpoint folder instead of being recomputed per use.
     if ranks is None:
-        ranks = broadcast_if_small(char_ranks(rnames, "name"), 1_000_000)
-    # Signatures feed several probes and the candidates feed two scorers: materialize
-    # them once in the checkpoint folder instead of recomputing the windows per use.
+        ranks = broadcast_if_small(char_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
     lsig = signatures(lnames, "name", ranks, variants).checkpoint()
     rsig = signatures(rnames, "name", ranks, variants).checkpoint()
     ltok = rtok = None
     if token_probe:
-        tranks = broadcast_if_small(token_ranks(rnames, "name"), 1_000_000)
+        tranks = broadcast_if_small(token_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
         ltok = token_signatures(lnames, "name", tranks).checkpoint()
         rtok = token_signatures(rnames, "name", tranks).checkpoint()
-    cand = _candidates(lsig, rsig, ltok, rtok).checkpoint()
+    granks = broadcast_if_small(gram_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
+    lgram = gram_signatures(lnames, "name", granks).checkpoint()
+    rgram = gram_signatures(rnames, "name", granks).checkpoint()
+    cand = _candidates(lsig, rsig, ltok, rtok, lgram, rgram).checkpoint()
     la, lb = F.length("left"), F.length("right")
     long_, short = F.greatest(la, lb), F.least(la, lb)
     near = (long_ * 2 < short * 3) & (F.col("left") != F.col("right"))
@@ -214,7 +302,19 @@ def similarity_join(
         "score",
         F.when(F.col("left") == F.col("right"), F.lit(100.0)).when(contained & (long_ <= short * 8), F.lit(90.0)),
     )
-    py_scored = cand.where(near).withColumn("score", score_pairs(F.col("left"), F.col("right")))
+    # Near pairs whose character overlap cannot reach the cutoff are dropped in the JVM.
+    stat_cols = ["len", "ws", "nt", "nd", "slen", "dlen"]
+    lst = broadcast_if_small(name_stats(lnames, "name").checkpoint(), STATS_MAX_ROWS)
+    rst = broadcast_if_small(name_stats(rnames, "name").checkpoint(), STATS_MAX_ROWS)
+    lst = lst.select(F.col("name").alias("left"), F.col("cnt").alias("l_cnt"), *[F.col(c).alias(f"l_{c}") for c in stat_cols])
+    rst = rst.select(F.col("name").alias("right"), F.col("cnt").alias("r_cnt"), *[F.col(c).alias(f"r_{c}") for c in stat_cols])
+    near_pairs = cand.where(near).join(lst, "left").join(rst, "right")
+    bound = score_upper_bound(
+        F.col("l_cnt"), F.col("r_cnt"),
+        {c: F.col(f"l_{c}") for c in stat_cols}, {c: F.col(f"r_{c}") for c in stat_cols},
+    )
+    near_pairs = near_pairs.where(bound >= F.lit(cutoff - 1e-9)).select("left", "right")
+    py_scored = near_pairs.withColumn("score", score_pairs(F.col("left"), F.col("right")))
     scored = jvm_scored.unionByName(py_scored)
     return scored.where(F.col("score") >= F.lit(cutoff))
 
@@ -233,12 +333,13 @@ def best_match(
     Ties go to the choice with the lowest ``rank_col``. Keys with an exact hit skip the
     scorer, since only identical strings reach 100.
     """
-    k = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct()
+    k = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct().checkpoint()
     c = (
         choices.select(F.col(choice_col).alias("choice"), F.col(rank_col).alias("rank"))
         .where(F.col("choice").isNotNull())
         .groupBy("choice")
         .agg(F.min("rank").alias("rank"))
+        .checkpoint()
     )
     exact = (
         k.join(c, k.key == c.choice)

@@ -42,7 +42,7 @@ def match_city_names(notices: DataFrame, population: DataFrame, cutoff: float =
     name published first; match and score are NULL when no name qualifies. Scoring runs
     once per distinct key, not per notification row.
     """
-    keys = notice_city_keys(notices)
+    keys = notice_city_keys(notices).checkpoint()
     best = best_match(keys, "city_key", population_choices(population), "choice", "rank", cutoff)
     return keys.join(best.withColumnRenamed("key", "city_key"), "city_key", "left").select(
         "id_mn_resi", "city_key", "match", "score"
