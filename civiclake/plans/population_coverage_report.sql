@@ -3,7 +3,7 @@ WITH p AS (SELECT *, CAST(year AS INTEGER) AS y FROM city_population),
 cities AS (SELECT state_code, count(DISTINCT city_ibge_code) AS cities FROM p GROUP BY state_code),
 cy AS (
   SELECT state_code, city_ibge_code, y, count(*) AS n,
-         arg_min(estimated_population, ord) AS first_pop,
+         arg_min_null(estimated_population, ord) AS first_pop,
          bool_or(estimated_population IS NOT NULL) AS any_pop
   FROM p WHERE city_ibge_code IS NOT NULL GROUP BY ALL
 ),

@@ -19,11 +19,13 @@ def _file(name, data, minute=0):
 def _files():
     reordered_header = ";".join(["EXTRA"] + [f.upper() for f in reversed(V.NOTICE_FIELDS)])
     reordered_line = ";".join(["x"] + list(reversed(LINE.split(";"))))
-    quoted = LINE.replace("Belo Horizonte", '"Belo; Horizonte"')
+    fields = LINE.split(";")
+    fields[V.NOTICE_FIELDS.index("id_mn_resi")] = '"Belo; Horizonte"'
+    quoted = ";".join(["x"] + list(reversed(fields)))
     return [
         _file("a.csv", ("﻿" + HEADER + "\r\n" + LINE + "\r\n\r\n" + LINE.replace(";30;", ";;") + "\r\n").encode("utf-8"), 1),
         _file("b.csv", (HEADER + "\n" + LINE.replace("Residência", "Residência") + "\n").encode("latin-1"), 2),
-        _file("c.csv", (reordered_header + "\n" + reordered_line + "\n" + quoted + ";\n").encode("utf-8"), 3),
+        _file("c.csv", (reordered_header + "\n" + reordered_line + "\n" + quoted + "\n").encode("utf-8"), 3),
         _file("d.csv", b"", 4),
         _file("e.csv", gzip.compress((HEADER + "\n" + LINE + "\n").encode("utf-8")), 5),
         _file("_leia.csv", (HEADER + "\n" + LINE + "\n").encode("utf-8"), 6),
@@ -62,4 +64,4 @@ def test_stream_equals_batch_and_resumes(spark, scratch):
             assert first.count() == 5
     streamed = stream_bronze(spark, src, spark.read.parquet(src).schema, f"{scratch}/out", f"{scratch}/ckpt", 1)
     batch = landed_csv.load_bronze_notifications(spark.createDataFrame(files, SCHEMA))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
