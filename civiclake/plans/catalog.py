@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality
+from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality, replay
 from civiclake.sources import landed_csv
 from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
@@ -358,3 +358,20 @@ def cluster_municipalities(spark: SparkSession, base: str) -> DataFrame:
     silver = _silver(spark, base).checkpoint()
     with_coords = geo.notifications_with_coordinates(silver, _coords(spark, base))
     return models.cluster_municipalities(with_coords, models.latest_population_by_code(silver))
+
+
+# --- audit views of rejects -------------------------------------------------------------
+
+def coordinate_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return geo.coordinate_rejects(_t(spark, base, "municipality_lists"), _t(spark, base, "station_replies"))
+
+
+def bronze_quarantined_files(spark: SparkSession, base: str) -> DataFrame:
+    return landed_csv.parse_notification_files(_t(spark, base, "raw_files"))[1]
+
+
+def replay_landing_runs(spark: SparkSession, base: str) -> DataFrame:
+    return replay.replay_landing_runs(
+        _t(spark, base, "portal_manifests"), _t(spark, base, "landing_state"), _store_paths(spark, base),
+        _t(spark, base, "resource_fetches"),
+    )
