@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from civiclake.session import WORKSPACE_KEY, build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from civiclake.session import WORKSPACE_KEY, build_session
+
     scratch = tempfile.mkdtemp(prefix="civiclake-tests-")
     session = build_session(
         "local[4]",
