@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality, replay
+from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality, replay, store
 from civiclake.sources import landed_csv
 from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
@@ -22,8 +22,30 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _inputs(base: str, *names_: str) -> list[str]:
+    return [f"{base}/{n}.parquet" for n in names_]
+
+
+def _matches(spark: SparkSession, base: str) -> DataFrame:
+    """The city match table, materialized once per state of its inputs."""
+    return store.materialized(
+        spark, "city_matches", _inputs(base, "notices", "city_population"),
+        lambda: names.match_city_names(_t(spark, base, "notices"), _t(spark, base, "city_population")),
+    )
+
+
+def _annotated(spark: SparkSession, base: str) -> DataFrame:
+    """Every notification row with its silver outcome, materialized once per input state."""
+    return store.materialized(
+        spark, "annotated_notices", _inputs(base, "notices", "city_population"),
+        lambda: notifications.annotated_notices(
+            _t(spark, base, "notices"), _t(spark, base, "city_population"), _matches(spark, base)
+        ),
+    )
+
+
 def _silver(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.build_silver(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+    return notifications.silver_from_annotated(_annotated(spark, base))
 
 
 def _gold(spark: SparkSession, base: str) -> DataFrame:
@@ -57,15 +79,15 @@ def build_gold_notifications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_rejected_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.quarantine_rejected(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+    return notifications.rejected_from_annotated(_annotated(spark, base), _t(spark, base, "notices").columns)
 
 
 def notification_validation_report(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.validation_report(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+    return notifications.validation_from_annotated(_annotated(spark, base))
 
 
 def attach_city_population(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.attach_city_population(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+    return notifications.attach_from_annotated(_annotated(spark, base))
 
 
 # --- data quality -----------------------------------------------------------------------
@@ -123,7 +145,7 @@ def normalize_city_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_city_names(spark: SparkSession, base: str) -> DataFrame:
-    return names.match_city_names(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+    return _matches(spark, base)
 
 
 def similar_name_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -135,13 +157,11 @@ def approx_similar_name_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unmatched_city_spellings(spark: SparkSession, base: str) -> DataFrame:
-    n = _t(spark, base, "notices")
-    return names.unmatched_city_spellings(n, names.match_city_names(n, _t(spark, base, "city_population")))
+    return names.unmatched_city_spellings(_t(spark, base, "notices"), _matches(spark, base))
 
 
 def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
-    n = _t(spark, base, "notices")
-    return names.city_spelling_variants(n, names.match_city_names(n, _t(spark, base, "city_population")))
+    return names.city_spelling_variants(_t(spark, base, "notices"), _matches(spark, base))
 
 
 def name_variant_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -355,7 +375,7 @@ def predict_repeat_violence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_municipalities(spark: SparkSession, base: str) -> DataFrame:
-    silver = _silver(spark, base).checkpoint()
+    silver = _silver(spark, base)
     with_coords = geo.notifications_with_coordinates(silver, _coords(spark, base))
     return models.cluster_municipalities(with_coords, models.latest_population_by_code(silver))
 

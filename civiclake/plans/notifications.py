@@ -115,10 +115,15 @@ def build_gold(notices: DataFrame, population: DataFrame) -> DataFrame:
 REJECT_REASONS = ["no_city", "unknown_flag", "bad_date", "bad_age", "no_match", "no_population"]
 
 
-def annotated_notices(notices: DataFrame, population: DataFrame) -> DataFrame:
+def annotated_notices(notices: DataFrame, population: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Every notification row with its parsed date and age, match, population row and the
-    first silver rule it fails (``reason``, NULL when silver keeps it)."""
-    matches = match_city_names(notices, population).select("id_mn_resi", "match")
+    first silver rule it fails (``reason``, NULL when silver keeps it).
+
+    ``matches`` may pass a precomputed city match table (see :func:`match_city_names`).
+    """
+    if matches is None:
+        matches = match_city_names(notices, population)
+    matches = matches.select("id_mn_resi", "match")
     dim = population_dimension(population).select(
         F.col("city_key").alias("match"),
         F.col("year").alias("notification_year"),
@@ -150,24 +155,37 @@ def annotated_notices(notices: DataFrame, population: DataFrame) -> DataFrame:
     return full.withColumn("reason", reason)
 
 
-def quarantine_rejected(notices: DataFrame, population: DataFrame) -> DataFrame:
-    """Every notification row silver drops, unchanged, with the first rule it fails."""
-    cols = list(notices.columns)
-    return annotated_notices(notices, population).where(F.col("reason").isNotNull()).select(*cols, "reason")
+def silver_from_annotated(annotated: DataFrame) -> DataFrame:
+    """Silver rows out of annotated rows: the kept ones, with silver's columns."""
+    kept = annotated.where(F.col("reason").isNull())
+    cols = []
+    for src, dst in V.SILVER_NAMES.items():
+        if src in ("dt_notific", "nu_idade_n"):
+            cols.append(F.col(dst))
+        elif src in ("id_mn_resi", *V.VIOLENCE_FLAGS):
+            cols.append(F.col(src).alias(dst))
+        else:
+            cols.append(_filled(src).alias(dst))
+    cols.insert(4, F.col("city_ibge_code").alias("cod_ibge_cidade"))
+    cols.append(F.col("estimated_population").alias("populacao_estimada"))
+    return kept.select(*cols)
 
 
-def validation_report(notices: DataFrame, population: DataFrame) -> DataFrame:
+def rejected_from_annotated(annotated: DataFrame, columns: list[str]) -> DataFrame:
+    """Rejected rows out of annotated rows: the given source columns and the reason."""
+    return annotated.where(F.col("reason").isNotNull()).select(*columns, "reason")
+
+
+def validation_from_annotated(annotated: DataFrame) -> DataFrame:
     """Per source file: total rows, rows silver keeps and rows dropped per reason."""
-    a = annotated_notices(notices, population)
     aggs = [F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("reason").isNull()).alias("kept_rows")]
     aggs += [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
-    return a.groupBy("src_file").agg(*aggs)
+    return annotated.groupBy("src_file").agg(*aggs)
 
 
-def attach_city_population(notices: DataFrame, population: DataFrame) -> DataFrame:
+def attach_from_annotated(annotated: DataFrame) -> DataFrame:
     """Every notification row, repeats included, with its match and that year's population row."""
-    a = annotated_notices(notices, population)
-    return a.select(
+    return annotated.select(
         "id_mn_resi",
         "dt_notific",
         "src_file",
@@ -177,3 +195,18 @@ def attach_city_population(notices: DataFrame, population: DataFrame) -> DataFra
         "city_ibge_code",
         "estimated_population",
     )
+
+
+def quarantine_rejected(notices: DataFrame, population: DataFrame) -> DataFrame:
+    """Every notification row silver drops, unchanged, with the first rule it fails."""
+    return rejected_from_annotated(annotated_notices(notices, population), list(notices.columns))
+
+
+def validation_report(notices: DataFrame, population: DataFrame) -> DataFrame:
+    """Per source file: total rows, rows silver keeps and rows dropped per reason."""
+    return validation_from_annotated(annotated_notices(notices, population))
+
+
+def attach_city_population(notices: DataFrame, population: DataFrame) -> DataFrame:
+    """Every notification row, repeats included, with its match and that year's population row."""
+    return attach_from_annotated(annotated_notices(notices, population))

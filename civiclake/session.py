@@ -20,7 +20,7 @@ DEFAULT_CONF = {
 
 # Session key naming the shared folder where jobs keep tables, landed files and
 # streaming checkpoints. When unset, a folder under spark.checkpoint.dir is used.
-WORKSPACE_KEY = "civiclake.workspace"
+WORKSPACE_KEY = "spark.civiclake.workspace"
 
 
 def build_session(master: str | None = None, app: str = "civiclake", **conf: str) -> SparkSession:

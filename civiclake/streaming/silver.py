@@ -15,24 +15,6 @@ from civiclake.sources.tables import path_exists
 from civiclake.streaming.common import read_arrivals, read_batches, run_batches, write_batch
 
 
-def _silver_from_annotated() -> list:
-    """Silver columns taken from annotated rows: parsed values, filled texts, population row."""
-
-    def filled(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(V.UNKNOWN))
-
-    return [
-        F.col("data_notificacao"), F.col("idade"), filled("cs_raca").alias("raca_cor"),
-        F.col("id_mn_resi").alias("cidade_residencia"), F.col("city_ibge_code").alias("cod_ibge_cidade"),
-        filled("local_ocor").alias("local_ocorrencia"), filled("out_vezes").alias("aconteceu_outras_vezes"),
-        F.col("les_autop").alias("lesao_autoprovocada"), F.col("viol_fisic").alias("violencia_fisica"),
-        F.col("viol_psico").alias("violencia_psicologica"), F.col("viol_sexu").alias("violencia_sexual"),
-        filled("num_envolv").alias("numero_envolvidos"), filled("autor_sexo").alias("sexo_autor"),
-        filled("orient_sex").alias("orientacao_sexual"), filled("ident_gen").alias("identidade_genero"),
-        F.col("estimated_population").alias("populacao_estimada"),
-    ]
-
-
 def population_fingerprint(population: DataFrame) -> str:
     """Row count and an order-independent hash sum of the population table."""
     row = population.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*population.columns).cast("decimal(38,0)"))).first()
@@ -55,9 +37,8 @@ def stream_silver(
         # One pass of the silver rules per batch: the annotated rows are split into the
         # rows silver keeps and the rejects with their first failing rule.
         annotated = notifications.annotated_notices(batch, population).checkpoint()
-        kept = annotated.where(F.col("reason").isNull()).select(*_silver_from_annotated())
-        write_batch(kept, rows_root, batch_id)
-        write_batch(annotated.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"), bad_root, batch_id)
+        write_batch(notifications.silver_from_annotated(annotated), rows_root, batch_id)
+        write_batch(notifications.rejected_from_annotated(annotated, batch.columns), bad_root, batch_id)
 
     run_batches(read_arrivals(spark, source, schema, max_files), handle, f"{gen}/checkpoint")
     empty = notifications.build_silver(spark.createDataFrame([], schema), population)

@@ -94,6 +94,14 @@ def test_silver_outcomes(spark):
     assert "  UBERLANDIA  " in {r.cidade_residencia for r in upper}
 
 
+def test_silver_from_annotated_equals_silver(spark):
+    notices, population = _frames(spark)
+    direct = notifications.build_silver(notices, population)
+    via = notifications.silver_from_annotated(notifications.annotated_notices(notices, population))
+    assert via.columns == direct.columns
+    assert sorted(map(tuple, via.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
 def test_rejects_partition_the_rows(spark):
     notices, population = _frames(spark)
     kept = notifications.build_silver(notices, population).count()
