@@ -22,6 +22,7 @@ These are small per-pair helpers; Spark generates and distributes the candidate
 from __future__ import annotations
 
 import sys
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -87,6 +88,66 @@ def name_score(a: str | None, b: str | None) -> float | None:
     return None
 
 
+class _Profile:
+    """Character and token sizes of one name, for :func:`score_upper_bound`."""
+
+    __slots__ = ("length", "chars", "ws", "nt", "nd", "slen", "dlen")
+
+    def __init__(self, s: str):
+        tokens = s.split()
+        distinct = set(tokens)
+        self.length = len(s)
+        self.chars = Counter(ch for ch in s if not ch.isspace())
+        self.ws = len(s) - sum(self.chars.values())
+        self.nt, self.nd = len(tokens), len(distinct)
+        self.slen = len(" ".join(tokens))
+        self.dlen = sum(len(t) for t in distinct) + max(len(distinct) - 1, 0)
+
+
+def score_upper_bound(pa: _Profile, pb: _Profile) -> float:
+    """Upper bound of the near-length score from character overlap alone.
+
+    An LCS never exceeds the multiset overlap of the two strings, so each ratio is bounded
+    by the overlap of non-space characters plus the fewest spaces either side can match.
+    """
+    ov = sum((pa.chars & pb.chars).values())
+    r0 = 200.0 * (ov + min(pa.ws, pb.ws)) / (pa.length + pb.length)
+    o1 = min(ov + min(pa.nt, pb.nt) - 1, pa.slen, pb.slen)
+    r1 = 200.0 * o1 / (pa.slen + pb.slen) if pa.slen + pb.slen else 0.0
+    x = min(ov + min(pa.nd, pb.nd) - 1, pa.dlen, pb.dlen)
+    t = 0.0
+    if x > 0:
+        t = max(200.0 * x / (x + pa.dlen), 200.0 * x / (x + pb.dlen), 200.0 * x / (pa.dlen + pb.dlen))
+    return max(r0, 0.95 * r1, 0.95 * t)
+
+
+def scores_at_least(a: pd.Series, b: pd.Series, cutoff: float) -> pd.Series:
+    """Scores of aligned name pairs, None where the score cannot reach ``cutoff``.
+
+    Pairs of similar length first pass the character-overlap bound, so the LCS runs only
+    for pairs that can qualify; each distinct name is profiled once per batch.
+    """
+    profiles: dict[str, _Profile] = {}
+
+    def prof(s: str) -> _Profile:
+        p = profiles.get(s)
+        if p is None:
+            p = profiles[s] = _Profile(s)
+        return p
+
+    out = []
+    for x, y in zip(a, b):
+        if not x or not y:
+            out.append(None)
+            continue
+        short, long_ = (x, y) if len(x) <= len(y) else (y, x)
+        if len(long_) * 2 < len(short) * 3 and x != y and score_upper_bound(prof(x), prof(y)) < cutoff - 1e-9:
+            out.append(None)
+            continue
+        out.append(name_score(x, y))
+    return pd.Series(out, dtype="float64")
+
+
 # Ship this module's code with the UDF, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -96,6 +157,15 @@ def _score_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([name_score(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def score_pairs(a: Column, b: Column) -> Column:
-    """Score two string columns pair by pair (Arrow-batched Python)."""
-    return _score_udf(a, b)
+@F.pandas_udf(DoubleType())
+def _score90_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return scores_at_least(a, b, 90.0)
+
+
+def score_pairs(a: Column, b: Column, at_least_90: bool = False) -> Column:
+    """Score two string columns pair by pair (Arrow-batched Python).
+
+    With ``at_least_90`` the result is None for every pair that cannot reach 90, which
+    skips most LCS computations.
+    """
+    return _score90_udf(a, b) if at_least_90 else _score_udf(a, b)

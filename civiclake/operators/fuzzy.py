@@ -17,7 +17,8 @@ side's *full* element set, in both directions, finds every qualifying pair: the
 exact, not a heuristic. Elements are (character, occurrence) so multisets are handled, and
 the global order puts characters that are rare among the choices first, which keeps the
 prefixes selective. Length conditions are applied in the join, and substring pairs are
-decided by ``instr`` in the JVM; only pairs with length ratio below 1.5 reach the Python scorer.
+decided by ``instr`` in the JVM; only pairs with length ratio below 1.5 reach the Python
+scorer, which first drops pairs whose character overlap bounds the score below 90.
 
 Each probe of a key joins at most the elements of the (bounded) choice side, so the work
 grows linearly with the number of distinct keys; there is no cross join.
@@ -35,10 +36,9 @@ from civiclake.operators.sizing import broadcast_if_small
 # Lowest cutoff the prefix bounds above are derived for.
 MIN_CUTOFF = 90.0
 
-# Largest rank table (characters, tokens or bigrams) and name-statistics table hinted
-# for broadcast; larger ones are shuffled.
+# Largest rank table (characters, tokens or bigrams) hinted for broadcast; larger ones
+# are shuffled.
 RANKS_MAX_ROWS = 1_000_000
-STATS_MAX_ROWS = 500_000
 
 # Overlap fractions (numerator, denominator) per variant: raw text, sorted tokens,
 # distinct sorted tokens.
@@ -101,6 +101,50 @@ def signatures(
     return e.select("name", "len", "variant", "tlen", "c", "k", "idx", "plen")
 
 
+# Guaranteed shared bigrams per variant (coefficient, offset): a pair with
+# LCS >= t (|x| + |y|) shares at least 3 LCS - |x| - |y| - 1 bigram occurrences (each
+# character outside the LCS breaks at most two bigrams of x, each gap filled in y one
+# more), which with the length bounds above gives at least c |x| - 1 for either side.
+# The coefficients are rounded down: 0.35 * 20/11 for the raw text, 8/19 * 1.9 for the
+# token texts.
+_BIGRAM_OVERLAP = {0: 0.636, 1: 0.7999, 2: 0.7999}
+
+
+def bigram_overlap_floor(variant: F.Column, tlen: F.Column) -> F.Column:
+    """Bigram occurrences a qualifying partner must share with a text of length ``tlen``."""
+    coef = F.when(variant == 0, F.lit(_BIGRAM_OVERLAP[0])).otherwise(F.lit(_BIGRAM_OVERLAP[1]))
+    return F.floor(coef * tlen) - 1
+
+
+def bigram_signatures(
+    names: DataFrame, name_col: str, granks: DataFrame, variants: tuple[int, ...] = ALL_VARIANTS
+) -> DataFrame:
+    """One row per (name, variant, bigram occurrence): name, len, variant, tlen, g, k, idx, plen, short.
+
+    Bigram occurrences are ordered rarest first; the first ``plen`` form the prefix. Texts
+    too short to guarantee a shared bigram are flagged ``short`` (and probed by characters).
+    """
+    base = names.select(F.col(name_col).alias("name")).where(F.length("name") > 0)
+    v = base.select("name", F.length("name").alias("len"), F.explode(_variants(F.col("name"), variants)).alias("v"))
+    v = v.select("name", "len", F.col("v.variant").alias("variant"), F.col("v.text").alias("text"))
+    v = v.withColumn("tlen", F.length("text"))
+    o = bigram_overlap_floor(F.col("variant"), F.col("tlen"))
+    v = v.withColumn("short", o <= 0).withColumn("plen", F.col("tlen") - o)
+    chars = F.regexp_extract_all("text", F.lit("(?s)."), 0)
+    bigrams = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))),
+        lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1)),
+    )
+    e = v.where(F.col("tlen") >= 2).select(
+        "name", "len", "variant", "tlen", "plen", "short", F.posexplode(bigrams).alias("pos", "g")
+    )
+    e = e.join(granks, "g", "left").withColumn("gfreq", F.coalesce("gfreq", F.lit(0)))
+    e = e.repartition("name")
+    e = e.withColumn("k", F.row_number().over(Window.partitionBy("name", "variant", "g").orderBy("pos")))
+    e = e.withColumn("idx", F.row_number().over(Window.partitionBy("name", "variant").orderBy("gfreq", "g", "k")))
+    return e.select("name", "len", "variant", "tlen", "g", "k", "idx", "plen", "short")
+
+
 def token_signatures(names: DataFrame, name_col: str, tranks: DataFrame) -> DataFrame:
     """One row per (name, distinct token): name, len, token, prefix.
 
@@ -123,50 +167,6 @@ def token_signatures(names: DataFrame, name_col: str, tranks: DataFrame) -> Data
     return t.select("name", "len", "token", "prefix")
 
 
-def name_stats(names: DataFrame, name_col: str) -> DataFrame:
-    """Per name: character counts and token sizes used to bound its scores.
-
-    Columns: name, len, cnt (map of non-space character -> count), ws (white-space
-    characters), nt (tokens), nd (distinct tokens), slen (sorted-token text length),
-    dlen (distinct-token text length).
-    """
-    base = names.select(F.col(name_col).alias("name")).where(F.length("name") > 0).distinct()
-    chars = base.select("name", F.explode(F.regexp_extract_all("name", F.lit(r"(?s)(?U)[^\s]"), 0)).alias("c"))
-    counts = chars.groupBy("name", "c").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    cnt = counts.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("c", "n"))).alias("cnt"))
-    toks = _tokens(F.col("name"))
-    dtoks = F.array_distinct(toks)
-    sized = base.select(
-        "name",
-        F.length("name").alias("len"),
-        F.size(toks).alias("nt"),
-        F.size(dtoks).alias("nd"),
-        F.length(F.array_join(toks, " ")).alias("slen"),
-        F.length(F.array_join(dtoks, " ")).alias("dlen"),
-        F.length(F.regexp_replace("name", r"(?U)[^\s]", "")).alias("ws"),
-    )
-    return sized.join(cnt, "name", "left").withColumn("cnt", F.coalesce("cnt", F.create_map().cast("map<string,int>")))
-
-
-def score_upper_bound(lcnt, rcnt, l, r) -> F.Column:
-    """Upper bound of the near-length score from character overlap alone.
-
-    LCS(x, y) never exceeds the multiset overlap of x and y, so each ratio is bounded by
-    the overlap of non-space characters plus the fewest spaces either side can match.
-    ``l`` and ``r`` map the stat names (len, ws, nt, nd, slen, dlen) to columns.
-    """
-    ov = F.aggregate(
-        F.map_entries(lcnt), F.lit(0),
-        lambda acc, e: acc + F.least(e["value"], F.coalesce(F.element_at(rcnt, e["key"]), F.lit(0))),
-    )
-    r0 = 200.0 * (ov + F.least(l["ws"], r["ws"])) / (l["len"] + r["len"])
-    o1 = F.least(ov + F.least(l["nt"], r["nt"]) - 1, l["slen"], r["slen"])
-    r1 = 200.0 * o1 / (l["slen"] + r["slen"])
-    x = F.least(ov + F.least(l["nd"], r["nd"]) - 1, l["dlen"], r["dlen"])
-    t = F.greatest(200.0 * x / (x + l["dlen"]), 200.0 * x / (x + r["dlen"]), 200.0 * x / (l["dlen"] + r["dlen"]))
-    return F.greatest(r0, 0.95 * r1, 0.95 * t)
-
-
 def _grams(name: F.Column) -> F.Column:
     """Distinct character bigrams of a name, plus its single characters."""
     chars = F.regexp_extract_all(name, F.lit("(?s)."), 0)
@@ -211,6 +211,8 @@ def _candidates(
     rtok: DataFrame | None,
     lgram: DataFrame,
     rgram: DataFrame,
+    lbig: DataFrame,
+    rbig: DataFrame,
 ) -> DataFrame:
     """Distinct candidate pairs (left, right) holding every pair that can score 90 or more."""
     def side(sig: DataFrame, tag: str) -> DataFrame:
@@ -220,19 +222,31 @@ def _candidates(
             F.col("plen").alias(f"{tag}_plen"),
         )
 
-    lp = side(lsig, "p").where(F.col("p_idx") <= F.col("p_plen"))
-    rp = side(rsig, "f").where(F.col("f_idx") <= F.col("f_plen"))
     raw_near = (F.greatest("p_len", "f_len") * 2) < (F.least("p_len", "f_len") * 3)
-    # Symmetric bounds: raw ratio needs both texts' overlap >= 9/11 of each length,
-    # the token scores >= 9/10 of each variant text; so prefix meets prefix.
-    both = lp.join(rp, ["variant", "c", "k"]).where(
-        raw_near
-        & (
-            ((F.col("variant") == 0) & _near("p_tlen", "f_tlen", 9, 11))
-            | ((F.col("variant") != 0) & _near("p_tlen", "f_tlen", 9, 10))
+    variant_near = ((F.col("variant") == 0) & _near("p_tlen", "f_tlen", 9, 11)) | (
+        (F.col("variant") != 0) & _near("p_tlen", "f_tlen", 9, 10)
+    )
+
+    def bside(sig: DataFrame, tag: str) -> DataFrame:
+        return sig.where(F.col("idx") <= F.col("plen")).select(
+            F.col("name").alias(f"{tag}_name"), F.col("len").alias(f"{tag}_len"), "variant",
+            F.col("tlen").alias(f"{tag}_tlen"), "g", "k", F.col("short").alias(f"{tag}_short"),
         )
+
+    # Symmetric bounds (raw ratio, sorted-token ratio, token-set ratio of the full texts):
+    # both sides must share a bigram within their prefixes.
+    both = bside(lbig, "p").join(bside(rbig, "f"), ["variant", "g", "k"]).where(raw_near & variant_near)
+    # Texts too short to guarantee a shared bigram on both sides fall back to characters.
+    short_names = lbig.where("short").select("name", "variant").distinct()
+    rshort_names = rbig.where("short").select("name", "variant").distinct()
+    lp = side(lsig, "p").where(F.col("p_idx") <= F.col("p_plen")).join(
+        short_names.withColumnRenamed("name", "p_name"), ["p_name", "variant"], "left_semi"
     )
-    cands = [_pairs(both, True)]
+    rp = side(rsig, "f").where(F.col("f_idx") <= F.col("f_plen")).join(
+        rshort_names.withColumnRenamed("name", "f_name"), ["f_name", "variant"], "left_semi"
+    )
+    tiny = lp.join(rp, ["variant", "c", "k"]).where(raw_near & variant_near)
+    cands = [_pairs(both, True), _pairs(tiny, True)]
     # Substring pairs: the rarest bigram of the shorter name occurs in the longer.
     for probe_side, full_side, is_left in ((lgram, rgram, True), (rgram, lgram, False)):
         p = probe_side.where("probe").select(F.col("name").alias("p_name"), F.col("len").alias("p_len"), "g")
@@ -291,7 +305,9 @@ def similarity_join(
     granks = broadcast_if_small(gram_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
     lgram = gram_signatures(lnames, "name", granks).checkpoint()
     rgram = gram_signatures(rnames, "name", granks).checkpoint()
-    cand = _candidates(lsig, rsig, ltok, rtok, lgram, rgram).checkpoint()
+    lbig = bigram_signatures(lnames, "name", granks, variants).checkpoint()
+    rbig = bigram_signatures(rnames, "name", granks, variants).checkpoint()
+    cand = _candidates(lsig, rsig, ltok, rtok, lgram, rgram, lbig, rbig).checkpoint()
     la, lb = F.length("left"), F.length("right")
     long_, short = F.greatest(la, lb), F.least(la, lb)
     near = (long_ * 2 < short * 3) & (F.col("left") != F.col("right"))
@@ -302,19 +318,8 @@ def similarity_join(
         "score",
         F.when(F.col("left") == F.col("right"), F.lit(100.0)).when(contained & (long_ <= short * 8), F.lit(90.0)),
     )
-    # Near pairs whose character overlap cannot reach the cutoff are dropped in the JVM.
-    stat_cols = ["len", "ws", "nt", "nd", "slen", "dlen"]
-    lst = broadcast_if_small(name_stats(lnames, "name").checkpoint(), STATS_MAX_ROWS)
-    rst = broadcast_if_small(name_stats(rnames, "name").checkpoint(), STATS_MAX_ROWS)
-    lst = lst.select(F.col("name").alias("left"), F.col("cnt").alias("l_cnt"), *[F.col(c).alias(f"l_{c}") for c in stat_cols])
-    rst = rst.select(F.col("name").alias("right"), F.col("cnt").alias("r_cnt"), *[F.col(c).alias(f"r_{c}") for c in stat_cols])
-    near_pairs = cand.where(near).join(lst, "left").join(rst, "right")
-    bound = score_upper_bound(
-        F.col("l_cnt"), F.col("r_cnt"),
-        {c: F.col(f"l_{c}") for c in stat_cols}, {c: F.col(f"r_{c}") for c in stat_cols},
-    )
-    near_pairs = near_pairs.where(bound >= F.lit(cutoff - 1e-9)).select("left", "right")
-    py_scored = near_pairs.withColumn("score", score_pairs(F.col("left"), F.col("right")))
+    # Python drops near pairs whose character overlap cannot reach 90 before any LCS.
+    py_scored = cand.where(near).withColumn("score", score_pairs(F.col("left"), F.col("right"), at_least_90=True))
     scored = jvm_scored.unionByName(py_scored)
     return scored.where(F.col("score") >= F.lit(cutoff))
 
