@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, landing, layers, models, names, notifications, population, portal, quality, replay, store
+from civiclake.plans import geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, quality, replay, store
 from civiclake.sources import landed_csv
 from civiclake.session import fresh_workspace
 from civiclake.sources.tables import read_table
@@ -395,3 +395,8 @@ def replay_landing_runs(spark: SparkSession, base: str) -> DataFrame:
         _t(spark, base, "portal_manifests"), _t(spark, base, "landing_state"), _store_paths(spark, base),
         _t(spark, base, "resource_fetches"),
     )
+
+
+def learned_city_matcher(spark: SparkSession, base: str) -> DataFrame:
+    choices = names.population_choices(_t(spark, base, "city_population"))
+    return matcher.learned_city_matcher(spark, _matches(spark, base), choices, fresh_workspace(spark, "models", "city_matcher"))
