@@ -3,10 +3,11 @@
 The landing store is a Parquet table of whole files (path, dataset, file_name, modified_at,
 size_bytes, content) and the ingestion state a Parquet table (dataset, url, last_modified).
 Each run writes the next version of both under ``<root>/store/<run>`` and
-``<root>/state/<run>`` and then publishes them by writing the ``<root>/CURRENT`` pointer,
-a single small file written to a temporary name and renamed. Readers follow the pointer,
-so a run that stops before publishing leaves the previous store and state in force, and
-running again from them gives the same files and state.
+``<root>/state/<run>`` and then publishes them by writing a pointer file
+``<root>/_published/<run>.json`` (to a temporary name, then renamed). Run names start
+with the run time, and readers follow the newest pointer, so a run that stops before
+publishing leaves the previous store and state in force, and running again from them
+gives the same files and state. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.plans import portal
-from civiclake.sources.tables import path_exists
 
 STATE_COLUMNS = ["dataset", "url", "last_modified"]
 STORE_COLUMNS = ["path", "dataset", "file_name", "modified_at", "size_bytes", "content"]
@@ -32,9 +32,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def read_pointer(spark: SparkSession, root: str) -> dict | None:
-    fs, p = _fs(spark, f"{root}/CURRENT")
-    if not fs.exists(p):
+    """The newest published run of ``root``: {"run", "store", "state"}, or None."""
+    fs, folder = _fs(spark, f"{root}/_published")
+    if not fs.exists(folder):
         return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".json")
+    )
+    if not names:
+        return None
+    _, p = _fs(spark, f"{root}/_published/{names[-1]}")
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -46,15 +53,14 @@ def read_pointer(spark: SparkSession, root: str) -> dict | None:
 
 
 def write_pointer(spark: SparkSession, root: str, pointer: dict) -> None:
-    fs, final = _fs(spark, f"{root}/CURRENT")
-    _, tmp = _fs(spark, f"{root}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    """Publish a run: write its pointer under a temporary name, then rename it into place."""
+    fs, final = _fs(spark, f"{root}/_published/{pointer['run']}.json")
+    _, tmp = _fs(spark, f"{root}/_published/.{pointer['run']}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(json.dumps(pointer).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
     fs.rename(tmp, final)
 
 
@@ -127,4 +133,4 @@ def published_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def has_published(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, f"{root}/CURRENT")
+    return read_pointer(spark, root) is not None
