@@ -132,16 +132,24 @@ def haversine_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def nearest_neighbours(points: DataFrame, k: int = 5, cell_deg: float = 0.05) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int = 5, cell_deg: float | None = None) -> DataFrame:
     """Exact k nearest other points by great-circle distance, ties by id text.
 
     ``points`` has (id, latitude, longitude). Points are bucketed on a grid; each point
     searches the block of cells within ``r`` of its own, and is final once it has ``k``
     candidates and its k-th distance is no larger than the shortest distance from the point
     to anything outside the block. Unfinished points retry with ``r`` doubled, so dense
-    areas finish in the first round and sparse ones after a few. Output: (id, rank, neighbor,
+    areas finish in the first round and sparse ones after a few. By default the cell side is
+    chosen so that an average cell holds about ``k`` points. Output: (id, rank, neighbor,
     distance_km).
     """
+    if cell_deg is None:
+        box = points.agg(
+            F.count(F.lit(1)), F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")
+        ).first()
+        n = box[0] or 0
+        area = ((box[2] - box[1]) * (box[4] - box[3])) if n else 0.0
+        cell_deg = max(1e-4, (area * k / n) ** 0.5) if n and area > 0 else 1.0
     pts = points.select(
         "id", "latitude", "longitude",
         F.floor(F.col("latitude") / cell_deg).cast("long").alias("ci"),

@@ -174,37 +174,31 @@ def forecast_next_year_counts(rates: DataFrame, min_years: int = 3) -> DataFrame
     )
 
 
-def monthly_count_outliers(monthly: DataFrame, min_months: int = 12, z_limit: float = 3.0) -> DataFrame:
+def monthly_count_outliers(monthly: DataFrame, min_months: int = 12, z_limit: int = 3) -> DataFrame:
     """City-months whose count exceeds the city's monthly mean by more than 3 population SDs.
 
     Each city's months run from its first to last month with rows, absent months counting
-    0; cities with fewer than 12 such months are skipped.
+    0; cities with fewer than 12 such months are skipped. With M months, S the sum and Q
+    the sum of squares of the counts, the test n > mean + 3 sd is decided exactly in
+    integers as n M - S > 0 and (n M - S)^2 > 9 (M Q - S^2), so ties at the threshold never
+    depend on floating-point rounding.
     """
+    dec = "decimal(38,0)"
     stats = monthly.groupBy("cod_ibge_cidade").agg(
         F.min("month").alias("m0"),
         F.max("month").alias("m1"),
-        F.count(F.lit(1)).alias("k"),
-        F.sum("notifications").alias("s"),
+        F.sum("notifications").cast(dec).alias("s"),
+        F.sum(F.col("notifications").cast(dec) * F.col("notifications").cast(dec)).alias("q"),
     )
-    stats = stats.withColumn("m", (F.months_between("m1", "m0").cast("int") + 1).cast("double")).where(
+    stats = stats.withColumn("m", (F.months_between("m1", "m0").cast("int") + 1).cast(dec)).where(
         F.col("m") >= min_months
     )
-    stats = stats.withColumn("mean", F.col("s") / F.col("m"))
-    j = monthly.join(stats.select("cod_ibge_cidade", "m", "k", "mean"), "cod_ibge_cidade")
-    dev = j.groupBy("cod_ibge_cidade").agg(
-        F.sum((F.col("notifications") - F.col("mean")) ** 2).alias("ss"),
-        F.first("m").alias("m"),
-        F.first("k").alias("k"),
-        F.first("mean").alias("mean"),
-    )
-    dev = dev.withColumn("sd", F.sqrt((F.col("ss") + (F.col("m") - F.col("k")) * F.col("mean") ** 2) / F.col("m")))
-    out = monthly.join(dev.select("cod_ibge_cidade", "mean", "sd"), "cod_ibge_cidade")
-    out = out.where((F.col("sd") > 0) & (F.col("notifications") > F.col("mean") + z_limit * F.col("sd")))
-    return out.select(
-        "cod_ibge_cidade",
-        "month",
-        "notifications",
-        "mean",
-        "sd",
-        ((F.col("notifications") - F.col("mean")) / F.col("sd")).alias("z"),
-    )
+    stats = stats.withColumn("spread", F.col("m") * F.col("q") - F.col("s") * F.col("s"))
+    j = monthly.join(stats.select("cod_ibge_cidade", "m", "s", "spread"), "cod_ibge_cidade")
+    dev = F.col("notifications").cast(dec) * F.col("m") - F.col("s")
+    limit2 = F.lit(z_limit * z_limit).cast(dec)
+    out = j.where((F.col("spread") > 0) & (dev > 0) & (dev * dev > limit2 * F.col("spread")))
+    mean = F.col("s").cast("double") / F.col("m").cast("double")
+    sd = F.sqrt(F.col("spread").cast("double")) / F.col("m").cast("double")
+    out = out.select("cod_ibge_cidade", "month", "notifications", mean.alias("mean"), sd.alias("sd"))
+    return out.withColumn("z", (F.col("notifications") - F.col("mean")) / F.col("sd"))
