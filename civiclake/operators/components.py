@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from civiclake.operators.materialize import materialize
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (treated as undirected).
     """
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = undirected.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
+    undirected = undirected.where(F.col("src") != F.col("dst")).distinct().transform(materialize)
+    labels = vertices.select("id", F.col("id").alias("component")).distinct().transform(materialize)
     while True:
         offered = undirected.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), F.col("component").alias("offer")
@@ -33,7 +34,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .alias("component"),
             (F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))).alias("changed"),
         )
-        updated = updated.checkpoint()
+        updated = updated.transform(materialize)
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("id", "component")
         if changed == 0:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civiclake.functions.similarity import score_pairs
+from civiclake.operators.materialize import materialize
 from civiclake.operators.sizing import broadcast_if_small
 
 # Lowest cutoff the prefix bounds above are derived for.
@@ -287,27 +288,27 @@ def similarity_join(
     """
     if cutoff < MIN_CUTOFF:
         raise ValueError(f"cutoff must be at least {MIN_CUTOFF}, got {cutoff}")
-    lnames = left.select(F.col(left_col).alias("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
-    rnames = right.select(F.col(right_col).alias("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
+    lnames = left.select(F.col(left_col).alias("name")).where(F.col("name").isNotNull()).distinct().transform(materialize)
+    rnames = right.select(F.col(right_col).alias("name")).where(F.col("name").isNotNull()).distinct().transform(materialize)
     # Rank tables are aggregates of the choice side (bounded by its alphabet, vocabulary
     # and bigrams); they are broadcast after a size check. Signatures feed probes in both
     # directions and the candidates feed two scorers, so each is materialized once in the
     # checkpoint folder instead of being recomputed per use.
     if ranks is None:
-        ranks = broadcast_if_small(char_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
-    lsig = signatures(lnames, "name", ranks, variants).checkpoint()
-    rsig = signatures(rnames, "name", ranks, variants).checkpoint()
+        ranks = broadcast_if_small(char_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
+    lsig = signatures(lnames, "name", ranks, variants).transform(materialize)
+    rsig = signatures(rnames, "name", ranks, variants).transform(materialize)
     ltok = rtok = None
     if token_probe:
-        tranks = broadcast_if_small(token_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
-        ltok = token_signatures(lnames, "name", tranks).checkpoint()
-        rtok = token_signatures(rnames, "name", tranks).checkpoint()
-    granks = broadcast_if_small(gram_ranks(rnames, "name").checkpoint(), RANKS_MAX_ROWS)
-    lgram = gram_signatures(lnames, "name", granks).checkpoint()
-    rgram = gram_signatures(rnames, "name", granks).checkpoint()
-    lbig = bigram_signatures(lnames, "name", granks, variants).checkpoint()
-    rbig = bigram_signatures(rnames, "name", granks, variants).checkpoint()
-    cand = _candidates(lsig, rsig, ltok, rtok, lgram, rgram, lbig, rbig).checkpoint()
+        tranks = broadcast_if_small(token_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
+        ltok = token_signatures(lnames, "name", tranks).transform(materialize)
+        rtok = token_signatures(rnames, "name", tranks).transform(materialize)
+    granks = broadcast_if_small(gram_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
+    lgram = gram_signatures(lnames, "name", granks).transform(materialize)
+    rgram = gram_signatures(rnames, "name", granks).transform(materialize)
+    lbig = bigram_signatures(lnames, "name", granks, variants).transform(materialize)
+    rbig = bigram_signatures(rnames, "name", granks, variants).transform(materialize)
+    cand = _candidates(lsig, rsig, ltok, rtok, lgram, rgram, lbig, rbig).transform(materialize)
     la, lb = F.length("left"), F.length("right")
     long_, short = F.greatest(la, lb), F.least(la, lb)
     near = (long_ * 2 < short * 3) & (F.col("left") != F.col("right"))
@@ -338,13 +339,13 @@ def best_match(
     Ties go to the choice with the lowest ``rank_col``. Keys with an exact hit skip the
     scorer, since only identical strings reach 100.
     """
-    k = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct().checkpoint()
+    k = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct().transform(materialize)
     c = (
         choices.select(F.col(choice_col).alias("choice"), F.col(rank_col).alias("rank"))
         .where(F.col("choice").isNotNull())
         .groupBy("choice")
         .agg(F.min("rank").alias("rank"))
-        .checkpoint()
+        .transform(materialize)
     )
     exact = (
         k.join(c, k.key == c.choice)

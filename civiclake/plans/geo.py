@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from civiclake import vocabulary as V
 from civiclake.functions.jsonfields import is_json_array, json_number_or_decimal_text
+from civiclake.operators.materialize import materialize
 
 COORDINATES_SCHEMA = StructType(
     [
@@ -154,7 +155,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, cell_deg: float | None = N
         "id", "latitude", "longitude",
         F.floor(F.col("latitude") / cell_deg).cast("long").alias("ci"),
         F.floor(F.col("longitude") / cell_deg).cast("long").alias("cj"),
-    ).checkpoint()
+    ).transform(materialize)
     extent = pts.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
     if extent is None or extent[0] is None:
         return points.sparkSession.createDataFrame([], "id string, rank int, neighbor string, distance_km double")
@@ -190,13 +191,13 @@ def nearest_neighbours(points: DataFrame, k: int = 5, cell_deg: float | None = N
         )
         final_ids = summary.where(
             F.lit(covers_all) | ((F.col("n") >= k) & (F.col("dk") <= F.col("bound")))
-        ).select("qid").checkpoint()
+        ).select("qid").transform(materialize)
         result = top.join(final_ids, "qid", "left_semi").select(
             F.col("qid").alias("id"), F.col("rank").cast("int").alias("rank"), F.col("id").alias("neighbor"),
             F.col("d").alias("distance_km"),
-        ).checkpoint()
+        ).transform(materialize)
         done.append(result)
-        pending = pending.join(final_ids.withColumnRenamed("qid", "id"), "id", "left_anti").checkpoint()
+        pending = pending.join(final_ids.withColumnRenamed("qid", "id"), "id", "left_anti").transform(materialize)
         if covers_all or pending.limit(1).count() == 0:
             break
         r *= 2

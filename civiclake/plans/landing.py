@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.materialize import materialize
 from civiclake.plans import portal
 
 STATE_COLUMNS = ["dataset", "url", "last_modified"]
@@ -94,7 +95,7 @@ def run_landing(
     run_id = run_at.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     store, state = current_store_and_state(spark, root, initial_store, initial_state)
     current = portal.current_manifest_resources(manifests)
-    receipts = portal.land_changed_resources(current, state, store.select("path"), fetches).checkpoint()
+    receipts = portal.land_changed_resources(current, state, store.select("path"), fetches).transform(materialize)
 
     landed = receipts.where("landed")
     winners = landed.groupBy("dataset", "landing_name").agg(F.max(F.struct("pos", "content")).alias("w"))

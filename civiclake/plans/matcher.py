@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from civiclake.functions.similarity import ratio, sorted_tokens, token_set_ratio
 from civiclake.operators.fuzzy import gram_ranks, gram_signatures, token_ranks, token_signatures
+from civiclake.operators.materialize import materialize
 from civiclake.operators.sizing import broadcast_if_small
 
 FEATURES = ["f_ratio", "f_sort", "f_set", "f_len", "f_prefix", "f_jaccard", "f_contains"]
@@ -73,8 +74,8 @@ def candidate_pairs(keys: DataFrame, choices: DataFrame) -> DataFrame:
     """(key, choice) pairs sharing the key's rarest bigram or a rare token, length ratio <= 2."""
     k = keys.select(F.col("city_key").alias("name")).where(F.length("name") > 0).distinct()
     c = choices.select(F.col("choice").alias("name")).distinct()
-    granks = broadcast_if_small(gram_ranks(c, "name").checkpoint(), 1_000_000)
-    tranks = broadcast_if_small(token_ranks(c, "name").checkpoint(), 1_000_000)
+    granks = broadcast_if_small(gram_ranks(c, "name").transform(materialize), 1_000_000)
+    tranks = broadcast_if_small(token_ranks(c, "name").transform(materialize), 1_000_000)
     kg = gram_signatures(k, "name", granks).where("probe").select(F.col("name").alias("key"), F.col("len").alias("kl"), "g")
     cg = gram_signatures(c, "name", granks).select(F.col("name").alias("choice"), F.col("len").alias("cl"), "g")
     kt = token_signatures(k, "name", tranks).where("prefix").select(F.col("name").alias("key"), F.col("len").alias("kl"), "token")
@@ -92,9 +93,9 @@ def learned_city_matcher(spark: SparkSession, matches: DataFrame, choices: DataF
     population names (choice). Output: id_mn_resi, city_key, learned_match, probability
     (NULL match when no candidate reaches 0.5).
     """
-    keyed = matches.select("city_key", "match").distinct().checkpoint()
+    keyed = matches.select("city_key", "match").distinct().transform(materialize)
     pairs = candidate_pairs(keyed, choices).withColumn("f", _features_udf(F.col("key"), F.col("choice")))
-    pairs = pairs.select("key", "choice", *[F.col(f"f.{f}").alias(f) for f in FEATURES]).checkpoint()
+    pairs = pairs.select("key", "choice", *[F.col(f"f.{f}").alias(f) for f in FEATURES]).transform(materialize)
     labelled = pairs.join(keyed.where(F.col("match").isNotNull()).withColumnRenamed("city_key", "key"), "key")
     labelled = labelled.withColumn("label", (F.col("choice") == F.col("match")).cast("double"))
     labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(5)))

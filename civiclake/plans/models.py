@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
+from civiclake.operators.materialize import materialize
 
 REPEAT_CATEGORICAL = [
     "raca_cor", "local_ocorrencia", "lesao_autoprovocada", "violencia_fisica", "violencia_psicologica",
@@ -47,7 +48,7 @@ def predict_repeat_violence(spark: SparkSession, gold: DataFrame, model_dir: str
         F.pmod(F.xxhash64(*cols), F.lit(folds)).cast("int").alias("fold"),
         F.year("data_notificacao").cast("double").alias("year_f"),
         F.log1p(F.col("populacao_estimada").cast("double")).alias("log_pop"),
-    ).checkpoint()
+    ).transform(materialize)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_repeat", labelCol="label", metricName="areaUnderROC")
     scored = []
     trained_at = datetime.now(timezone.utc).isoformat()
@@ -57,7 +58,7 @@ def predict_repeat_violence(spark: SparkSession, gold: DataFrame, model_dir: str
         part = model.transform(data.where(F.col("fold") == f)).withColumn(
             "p_repeat", vector_to_array("probability")[1]
         )
-        part = part.select(*cols, "label", "p_repeat").checkpoint()
+        part = part.select(*cols, "label", "p_repeat").transform(materialize)
         held_out = part.where(F.col("label").isNotNull())
         auc = evaluator.evaluate(held_out) if held_out.limit(1).count() else None
         path = f"{model_dir}/fold={f}"

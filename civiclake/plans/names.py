@@ -9,6 +9,7 @@ from civiclake import vocabulary as V
 from civiclake.functions.text import normalize_name
 from civiclake.operators.components import connected_components
 from civiclake.operators.fuzzy import best_match, similarity_join
+from civiclake.operators.materialize import materialize
 
 
 def normalize_city_names(notices: DataFrame, population: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def match_city_names(notices: DataFrame, population: DataFrame, cutoff: float =
     name published first; match and score are NULL when no name qualifies. Scoring runs
     once per distinct key, not per notification row.
     """
-    keys = notice_city_keys(notices).checkpoint()
+    keys = notice_city_keys(notices).transform(materialize)
     best = best_match(keys, "city_key", population_choices(population), "choice", "rank", cutoff)
     return keys.join(best.withColumnRenamed("key", "city_key"), "city_key", "left").select(
         "id_mn_resi", "city_key", "match", "score"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake import vocabulary as V
+from civiclake.operators.materialize import materialize
 from civiclake.plans import notifications
 from civiclake.sources.tables import path_exists
 from civiclake.streaming.common import read_arrivals, read_batches, run_batches, write_batch
@@ -36,7 +37,7 @@ def stream_silver(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # One pass of the silver rules per batch: the annotated rows are split into the
         # rows silver keeps and the rejects with their first failing rule.
-        annotated = notifications.annotated_notices(batch, population).checkpoint()
+        annotated = notifications.annotated_notices(batch, population).transform(materialize)
         write_batch(notifications.silver_from_annotated(annotated), rows_root, batch_id)
         write_batch(notifications.rejected_from_annotated(annotated, batch.columns), bad_root, batch_id)
 
