@@ -41,6 +41,9 @@ MIN_CUTOFF = 90.0
 # are shuffled.
 RANKS_MAX_ROWS = 1_000_000
 
+# Longest text whose bigram overlap bound can be zero (floor(0.636 * 3) - 1 = 0).
+SHORT_TEXT = 3
+
 # Overlap fractions (numerator, denominator) per variant: raw text, sorted tokens,
 # distinct sorted tokens.
 _VARIANT_OVERLAP = {0: (9, 11), 1: (9, 10), 2: (9, 10)}
@@ -295,15 +298,18 @@ def similarity_join(
     # directions and the candidates feed two scorers, so each is materialized once in the
     # checkpoint folder instead of being recomputed per use.
     if ranks is None:
-        ranks = broadcast_if_small(char_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
-    lsig = signatures(lnames, "name", ranks, variants).transform(materialize)
-    rsig = signatures(rnames, "name", ranks, variants).transform(materialize)
+        ranks = broadcast_if_small(char_ranks(rnames, "name"), RANKS_MAX_ROWS)
+    # Character signatures serve only texts too short to share a bigram (3 characters or
+    # fewer; token texts never exceed the raw length).
+    short_len = F.length("name") <= SHORT_TEXT
+    lsig = signatures(lnames.where(short_len), "name", ranks, variants).transform(materialize)
+    rsig = signatures(rnames.where(short_len), "name", ranks, variants).transform(materialize)
     ltok = rtok = None
     if token_probe:
-        tranks = broadcast_if_small(token_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
+        tranks = broadcast_if_small(token_ranks(rnames, "name"), RANKS_MAX_ROWS)
         ltok = token_signatures(lnames, "name", tranks).transform(materialize)
         rtok = token_signatures(rnames, "name", tranks).transform(materialize)
-    granks = broadcast_if_small(gram_ranks(rnames, "name").transform(materialize), RANKS_MAX_ROWS)
+    granks = broadcast_if_small(gram_ranks(rnames, "name"), RANKS_MAX_ROWS)
     lgram = gram_signatures(lnames, "name", granks).transform(materialize)
     rgram = gram_signatures(rnames, "name", granks).transform(materialize)
     lbig = bigram_signatures(lnames, "name", granks, variants).transform(materialize)
