@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import __version__
 from civiclake.session import workspace
 from civiclake.sources.tables import path_exists
 
@@ -34,8 +35,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The layer ``name`` for the current state of ``inputs``, built on first use."""
-    path = workspace(spark, "layers", name, input_fingerprint(spark, inputs))
+    """The layer ``name`` for the current state of ``inputs``, built on first use.
+
+    The folder also carries the package version, so a new release rebuilds its layers.
+    """
+    path = workspace(spark, "layers", name, f"v{__version__}-{input_fingerprint(spark, inputs)}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
