@@ -83,6 +83,7 @@ def run_landing(
     initial_store: DataFrame,
     initial_state: DataFrame,
     run_at: datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """One incremental landing run over every dataset; returns the run's receipts.
 
@@ -92,7 +93,7 @@ def run_landing(
     downloads leave file and stamp alone, so the next run retries them.
     """
     run_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    run_id = run_at.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    run_id = run_id or run_at.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     store, state = current_store_and_state(spark, root, initial_store, initial_state)
     current = portal.current_manifest_resources(manifests)
     receipts = portal.land_changed_resources(current, state, store.select("path"), fetches).transform(materialize)
@@ -115,8 +116,50 @@ def run_landing(
     state_path = f"{root}/state/{run_id}"
     new_state.write.mode("overwrite").parquet(state_path)
 
-    write_pointer(spark, root, {"run": run_id, "store": store_path, "state": state_path})
-    return receipts.drop("content")
+    receipts_path = f"{root}/receipts/{run_id}"
+    receipts.drop("content").withColumn("run", F.lit(run_id)).write.mode("overwrite").parquet(receipts_path)
+    write_pointer(spark, root, {"run": run_id, "store": store_path, "state": state_path, "receipts": receipts_path})
+    return spark.read.parquet(receipts_path)
+
+
+def replay_with_commits(
+    spark: SparkSession,
+    root: str,
+    manifests: DataFrame,
+    fetches: DataFrame,
+    initial_store: DataFrame,
+    initial_state: DataFrame,
+) -> DataFrame:
+    """Replay every logged manifest fetch, in time order, as one published landing run.
+
+    Each run sees only its own fetch's listing and the replies logged up to its fetch time,
+    and is published before the next starts; run names sort in replay order, so after a
+    stop the replay resumes at the first fetch not yet published. Returns the final state
+    with the fetch id of the last run that landed each URL.
+    """
+    order = manifests.select("fetch_id", "fetched_at").orderBy("fetched_at", "fetch_id")
+    done = read_pointer(spark, root)
+    last_done = done["run"] if done else ""
+    for row in order.toLocalIterator():
+        run_id = f"{row.fetched_at.strftime('%Y%m%dT%H%M%S%f')}-{row.fetch_id:020d}"
+        if run_id <= last_done:
+            continue
+        one = manifests.where(F.col("fetch_id") == row.fetch_id)
+        replies = fetches.where(F.col("requested_at") <= F.lit(row.fetched_at))
+        run_landing(spark, root, one, replies, initial_store, initial_state, row.fetched_at, run_id)
+    if read_pointer(spark, root) is None:
+        return initial_state.select(*STATE_COLUMNS).dropDuplicates(["url"]).withColumn(
+            "last_landed_fetch_id", F.lit(None).cast("bigint")
+        )
+    state = published_state(spark, root)
+    receipts = spark.read.parquet(f"{root}/receipts/*")
+    last = (
+        receipts.where("landed")
+        .groupBy("url")
+        .agg(F.max("run").alias("run"))
+        .select("url", F.substring_index("run", "-", -1).cast("bigint").alias("last_landed_fetch_id"))
+    )
+    return state.join(last, "url", "left").select(*STATE_COLUMNS, "last_landed_fetch_id")
 
 
 def published_store(spark: SparkSession, root: str) -> DataFrame:

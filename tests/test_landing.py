@@ -68,3 +68,30 @@ def test_replay_carries_state_across_fetches(spark):
         "http://p/d/a.csv": ("2", 2),
         "http://p/d/c.csv": (None, 3),
     }
+
+
+def test_replay_with_commits_equals_one_pass_replay(spark, scratch):
+    manifests = spark.createDataFrame(
+        [
+            _manifest(1, 0, [{"url": "http://p/d/a.csv", "last_modified": "1"}]),
+            _manifest(2, 7, [{"url": "http://p/d/a.csv", "last_modified": "2"}, {"url": "http://p/d/c.csv"}]),
+            _manifest(3, 14, [{"url": "http://p/d/a.csv", "last_modified": "2"}, {"url": "http://p/d/c.csv"}]),
+        ],
+        MANIFEST,
+    )
+    fetches = spark.createDataFrame(
+        [
+            ("http://p/d/a.csv", T0 - datetime.timedelta(hours=1), 200, "text/csv", bytearray(b"x")),
+            ("http://p/d/c.csv", T0 + datetime.timedelta(days=8), 503, "text/html", bytearray(b"busy")),
+            ("http://p/d/c.csv", T0 + datetime.timedelta(days=13), 200, "text/csv", bytearray(b"y")),
+        ],
+        FETCH,
+    )
+    state = spark.createDataFrame([("d", "http://p/d/old.csv", "0")], STATE)
+    store = spark.createDataFrame([], STORE)
+    root = f"{scratch}/replay"
+    # Stop after the first run: replaying again resumes and reaches the same final state.
+    landing.replay_with_commits(spark, root, manifests.where("fetch_id = 1"), fetches, store, state)
+    stepwise = landing.replay_with_commits(spark, root, manifests, fetches, store, state)
+    one_pass = replay.replay_landing_runs(manifests, state, spark.createDataFrame([], "path string"), fetches)
+    assert sorted(map(tuple, stepwise.collect()), key=repr) == sorted(map(tuple, one_pass.collect()), key=repr)
