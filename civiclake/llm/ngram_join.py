@@ -5,9 +5,9 @@ order of all tokens. Candidates meet in an index of the prefixes under the first
 puts tokens that many texts share last. They must also share a prefix token under a second order
 and under its reverse; only then are their sets compared.
 
-Groups of copies don't give all their pairs. Texts with the same set are one class. In each list
-of the index, every class is first compared with the one nearest to the front; what those links
-connect needs no further comparison, so the second pass compares only classes that are still apart.
+Groups of copies don't give all their pairs. Texts with the same set are one class. Every
+class is first compared with one that is nearest to the front somewhere; what those
+links connect needs no further comparison, so the second pass compares only classes that are still apart.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from civiclake.operators.materialize import materialize
 
 #: Tokens are counted in a table of fixed size; texts that share a bucket only make the order less apt.
 BITS, SLICES = 22, 64
+FILTER_BITS = 23
 _MASK = np.uint64((1 << BITS) - 1)
 
 
@@ -61,22 +62,24 @@ def _survey(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([*blank, *slices], names=names)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch], mean: float) -> Iterator[pa.RecordBatch]:
+    """For each bucket, how far its count is above the average, in half powers of two."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
             part = np.frombuffer(zlib.decompress(packed.as_py()), np.uint32).astype(np.uint64)
             total[i] = total[i] + part if i in total else part
-    yield pa.RecordBatch.from_pydict({"slice": pa.array([*total], pa.int32()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
+    levels = [(2 * np.log2(1 + x / (1 + mean))).astype(np.uint8).tobytes() for x in total.values()]
+    yield pa.RecordBatch.from_pydict({"slice": pa.array([*total], pa.int32()), "levels": pa.array(levels, pa.binary())})
 
 
 def _commonness(surveyed: DataFrame) -> np.ndarray:
-    """For each bucket, how far its count is above the average, in half powers of two."""
-    sliced = surveyed.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_add_up, "slice int, counts binary")
-    counts = np.zeros((SLICES, (1 << BITS) // SLICES), np.uint64)
-    for i, packed in sliced.collect():  # a table of fixed size
-        counts[i] = np.frombuffer(packed, np.uint64)
-    return (2 * np.log2(1 + counts.ravel() / (1 + counts.mean()))).astype(np.uint8)
+    mean = (surveyed.agg(F.sum("n")).first()[0] or 0) / (1 << BITS)
+    sliced = surveyed.where("slice is not null").select("slice", "counts").repartition("slice")
+    levels = np.zeros((SLICES, (1 << BITS) // SLICES), np.uint8)
+    for i, packed in sliced.mapInArrow(partial(_add_up, mean=mean), "slice int, levels binary").collect():  # a table of fixed size
+        levels[i] = np.frombuffer(packed, np.uint8)
+    return levels.ravel()
 
 
 def _prefix(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -96,9 +99,9 @@ def _prefixes(block: Block, words: int, percent: int, common) -> list:
     return [pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), *lists(rows, len(found), np.concatenate(found).astype(np.int64))]
 
 
-def _members(block: Block, wanted: pa.Array, words: int) -> list:
-    """The sets of the wanted rows, in a second order: by the tokens' hashes."""
-    use = wanted.to_numpy(zero_copy_only=False).astype(bool)
+def _members(block: Block, numbers: pa.Array, words: int, wanted) -> list:
+    """The sets of the wanted rows, in a second order: by the tokens' hashes; none for the others."""
+    use = wanted.value[numbers.to_numpy(zero_copy_only=False).astype(np.int64)]
     sets = [np.sort(tokens.astype(np.int64)) if w else np.zeros(0, np.int64) for w, tokens in zip(use, _row_sets(block, words))]
     rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     return lists(rows, len(sets), np.concatenate(sets))
@@ -110,8 +113,10 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return F.expr(f"{100 + percent} * least({a}.n - {a}.pos, {b}.n - {b}.pos) >= {need} and 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) that pass the other orders' filters and reach the threshold."""
+def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs of classes that pass the other orders' filters and reach the threshold, as keys (src, dst)."""
+    involved = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
+    sets = materialize(_sets_of(docs, materialize(involved), key, text, words))
     both = pairs.join(sets.select(F.col("class").alias("a"), F.col("id").alias("src"), F.col("items").alias("x")), "a")
     both = both.join(sets.select(F.col("class").alias("b"), F.col("id").alias("dst"), F.col("items").alias("y")), "b")
     first = {c: F.expr(f"cast(size({c}) - ({percent} * size({c}) + 99) div 100 + 1 as int)") for c in "xy"}
@@ -119,7 +124,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     backward = F.arrays_overlap(*(F.slice(c, -p, p) for c, p in first.items()))
     shared = F.size(F.array_intersect("x", "y"))
     enough = (100 + percent) * shared >= percent * (F.size("x") + F.size("y"))
-    return both.where(forward & backward).where(enough).select("src", "dst")
+    return materialize(both.where(forward & backward).where(enough).select("src", "dst"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,25 +144,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     fronts = map_blocks(docs.where(F.col(key).isNotNull()), key, text, "class long, n long, tokens array<long>", partial(_prefixes, words=words, percent=percent, common=common))
     index = fronts.select("class", "n", F.posexplode("tokens").alias("pos", "token"))
+    index = index.select("token", "class", F.expr("n << 32 | pos").alias("place")).repartition("token")  # three numbers a row to move
+    index = index.select("token", "class", F.expr("place >> 32").alias("n"), F.expr("place & 4294967295").alias("pos"))
     entry, order = F.struct("class", "n", "pos"), Window.partitionBy("token").orderBy("pos", "class")
     index = index.select("token", entry.alias("a"), F.first(entry).over(order).alias("b"))
     index = materialize(index.where("a.class != b.class").distinct())
 
-    front = index.where(_possible("a", "b", percent)).select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    entries = index.select("token", "a").union(index.select("token", F.col("b").alias("a"))).distinct()
-    involved = entries.select("a.class").distinct().join(classes, "class")
-    sets = materialize(_sets_of(docs, involved, key, text, words))
-    links = materialize(_linked(front, sets, percent))
-    apart = connected_components(involved.select("id"), links).join(involved, "id").select("class", "component")
+    front = index.where(_possible("a", "b", percent)).groupBy(F.col("a.class").alias("a")).agg(F.min(F.struct("b.pos", "b.class"))["class"].alias("b"))
+    compare = lambda pairs: _compare(materialize(pairs), classes, docs, key, text, words, percent)
+    links = compare(front)
+    groups = lambda: connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
+    joined = classes.join(groups(), "id", "left").select("class", F.coalesce("component", "id").alias("component"))
 
-    placed = entries.withColumn("class", F.col("a.class")).join(apart, "class").select("token", "a", "component")
+    entries = index.select("token", "a").union(index.select("token", F.col("b").alias("a"))).distinct()
+    placed = materialize(entries.withColumn("class", F.col("a.class")).join(joined, "class").select("token", "a", "component"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     placed = placed.join(mixed, "token")
     other = placed.select("token", F.col("a").alias("b"), F.col("component").alias("other"))
     rest = placed.join(other, "token").where(F.col("component") < F.col("other")).where(_possible("a", "b", percent))
-    rest = rest.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    links = links.union(materialize(_linked(rest, sets, percent)))
-    found = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
+    links = links.union(compare(rest.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()))
+    found = groups()
 
     named = classes.join(found, "id", "left").select("class", F.coalesce("component", "id").alias("component"))
     named = texts.join(named.withColumn("some", F.lit(True)), (texts["class"] == named["class"]) & (texts["n"] > 0), "left")
@@ -165,7 +171,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def _sets_of(docs: DataFrame, involved: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """(class, id, items) for the involved classes, made from the text of each class's first document."""
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(involved, "id").dropDuplicates(["class"])
-    rows = rows.withColumns({"both": F.struct("id", "class"), "use": F.lit(True)})
-    return map_blocks(rows, "both", "text", "items array<long>", partial(_members, words=words), ("use",)).select("both.class", "both.id", "items")
+    """(class, id, items) for the involved classes, made from the text of each class's first document.
+
+    A bitmap of fixed size over the keys' hashes spares most other texts the way to the join.
+    """
+    number = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
+    parts = involved.select(number("id").alias("number")).groupBy(F.expr("number div 32768").alias("part")).agg(F.bitmap_construct_agg(F.expr("number % 32768")).alias("bits"))
+    wanted = np.zeros((1 << FILTER_BITS >> 15, 1 << 15), bool)
+    for part, bits in parts.collect():
+        wanted[part] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    sent = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"), number(key).alias("number"))
+    sets = map_blocks(rows, "id", "text", "items array<long>", partial(_members, words=words, wanted=sent), ("number",))
+    return sets.where(F.size("items") > 0).join(involved, "id").dropDuplicates(["id"]).select("class", "id", "items")
