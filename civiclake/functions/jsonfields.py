@@ -15,9 +15,9 @@ def json_number_or_decimal_text(obj_json: Column, field: str) -> Column:
     as_number = F.from_json(obj_json, f"struct<{field}: double>")[field]
     raw = F.get_json_object(obj_json, f"$.{field}")
     text_number = F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast("double"))
-    return F.coalesce(F.when(~F.isnan(as_number), as_number), text_number)
+    return F.coalesce(F.when(F.abs(as_number) < float("inf"), as_number), text_number)
 
 
 def is_json_array(text: Column) -> Column:
     """True when ``text`` parses as a JSON array."""
-    return F.from_json(text, "array<string>").isNotNull() & F.ltrim(text).startswith("[")
+    return F.from_json(text, "array<string>").isNotNull() & text.rlike(r"^\s*\[")

@@ -10,7 +10,7 @@ DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DATE_FORMAT = "dd/MM/yyyy"
 
 # Optional outer white space around an optional sign, digits and an optional fraction.
-INT_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+INT_TEXT = r"(?U)^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
 
 def parse_date_strict(col: Column) -> Column:

@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 # The part of a dataset manifest (package listing) the landing step reads.
-MANIFEST_SCHEMA = "struct<result: struct<resources: array<struct<url: string, last_modified: string>>>>"
+MANIFEST_SCHEMA = "struct<result: struct<resources: array<string>>>"
+RESOURCE_SCHEMA = "struct<url: string, last_modified: string>"
 
 
 def parse_manifest(body: Column) -> Column:
-    """Manifest JSON as a struct; NULL when the body is not a JSON object."""
-    return F.from_json(body, MANIFEST_SCHEMA)
+    """Manifest JSON as a struct, its resources still as JSON texts, so that an odd entry leaves
+    the others readable; NULL when the body is not a JSON document."""
+    return F.when(is_json_document(body), F.from_json(body, MANIFEST_SCHEMA))
+
+
+def parse_resource(entry: Column) -> Column:
+    """URL and stamp of one listed resource; NULL fields when the entry is not an object."""
+    return F.from_json(entry, RESOURCE_SCHEMA)
 
 
 def is_json_document(body: Column) -> Column:
-    """True when ``body`` parses as one JSON object."""
-    return F.from_json(body, "map<string, string>").isNotNull()
+    """True when ``body`` parses as JSON."""
+    return F.try_parse_json(body).isNotNull()
 
 
 def landing_name(url: Column) -> Column:

@@ -32,7 +32,10 @@ def _latin_fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-LATIN_FOLD_FROM, LATIN_FOLD_TO = _latin_fold_table()
+# Letters with a stroke have no decomposition in Unicode.
+_STROKES = ("ØøŁłĐđĦħŦŧ", "OoLlDdHhTt")
+
+LATIN_FOLD_FROM, LATIN_FOLD_TO = (a + b for a, b in zip(_latin_fold_table(), _STROKES))
 
 # Outer white space: any run of Unicode white space at either end.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"

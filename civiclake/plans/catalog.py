@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, quality, replay, store
+from civiclake.plans import citycodes, geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, quality, replay, store
 from civiclake.session import fresh_workspace
 from civiclake.sources import landed_csv
 from civiclake.sources.tables import read_table
@@ -70,6 +70,10 @@ def clean_notifications(spark: SparkSession, base: str) -> DataFrame:
     return notifications.clean_notifications(_t(spark, base, "notices"))
 
 
+def resolve_city_codes(spark: SparkSession, base: str) -> DataFrame:
+    return citycodes.resolve_city_codes(_t(spark, base, "notices"), _t(spark, base, "city_population"))
+
+
 def build_silver_notifications(spark: SparkSession, base: str) -> DataFrame:
     return _silver(spark, base)
 

@@ -26,8 +26,8 @@ def requested_municipalities(municipality_lists: DataFrame, state: str = V.HOME_
     """Municipality ids of the state's list reply: (municipality_id); empty when the reply
     failed or is not a JSON array."""
     st = municipality_lists.where((F.col("state_code") == state) & (F.col("status") == 200) & is_json_array(F.col("body")))
-    items = st.select(F.explode(F.from_json("body", "array<struct<id: bigint>>")).alias("m"))
-    return items.select(F.col("m.id").alias("municipality_id"))
+    items = st.select(F.explode(F.from_json("body", "array<struct<id: string>>")).alias("m"))
+    return items.select(F.col("m.id").try_cast("bigint").alias("municipality_id"))
 
 
 def station_outcomes(municipality_lists: DataFrame, station_replies: DataFrame, state: str = V.HOME_STATE) -> DataFrame:

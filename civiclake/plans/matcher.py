@@ -5,10 +5,10 @@ such a spelling is a pair labelled 1 when it is the rule's match and 0 otherwise
 features (LCS ratio, sorted-token and token-set ratios, length ratio, shared prefix,
 bigram Jaccard, containment) feed a gradient-boosted tree classifier. Unmatched spellings
 then take their most probable candidate when its probability reaches 0.5. Top-1 accuracy
-on held-out matched spellings is saved with the model.
+on held-out matched spellings, those without any candidate included, is saved with the model.
 
-Candidates are population names sharing the spelling's rarest bigram, or one of its rare
-tokens, with a length ratio of at most 2; they are generated by joins, never by pairing
+Candidates are population names sharing one of the spelling's rarest bigrams among those that
+population names have, with a length ratio of at most 2; they are generated by joins, never by pairing
 every spelling with every name.
 """
 
@@ -29,10 +29,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
 from civiclake.functions.similarity import ratio, sorted_tokens, token_set_ratio
-from civiclake.operators.fuzzy import gram_ranks, gram_signatures, token_ranks, token_signatures
 from civiclake.operators.materialize import materialize
-from civiclake.operators.sizing import broadcast_if_small
 
+#: Bigrams of a spelling that are looked up; a swapped or lost letter spoils two or three of them.
+PROBES = 5
 FEATURES = ["f_ratio", "f_sort", "f_set", "f_len", "f_prefix", "f_jaccard", "f_contains"]
 FEATURE_SCHEMA = StructType([StructField(f, DoubleType()) for f in FEATURES])
 
@@ -70,20 +70,24 @@ def _features_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([pair_features(x, y) for x, y in zip(a, b)], columns=FEATURES)
 
 
+def _grams(names: DataFrame, name: str) -> DataFrame:
+    """Each name with its distinct bigrams."""
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) - 1), lambda i: F.substring(F.col(name), i, 2)))
+    return names.where(F.length(name) > 1).select(name, F.explode(grams).alias("g"))
+
+
 def candidate_pairs(keys: DataFrame, choices: DataFrame) -> DataFrame:
-    """(key, choice) pairs sharing the key's rarest bigram or a rare token, length ratio <= 2."""
-    k = keys.select(F.col("city_key").alias("name")).where(F.length("name") > 0).distinct()
-    c = choices.select(F.col("choice").alias("name")).distinct()
-    granks = broadcast_if_small(gram_ranks(c, "name").transform(materialize), 1_000_000)
-    tranks = broadcast_if_small(token_ranks(c, "name").transform(materialize), 1_000_000)
-    kg = gram_signatures(k, "name", granks).where("probe").select(F.col("name").alias("key"), F.col("len").alias("kl"), "g")
-    cg = gram_signatures(c, "name", granks).select(F.col("name").alias("choice"), F.col("len").alias("cl"), "g")
-    kt = token_signatures(k, "name", tranks).where("prefix").select(F.col("name").alias("key"), F.col("len").alias("kl"), "token")
-    ct = token_signatures(c, "name", tranks).select(F.col("name").alias("choice"), F.col("len").alias("cl"), "token")
-    ok_len = F.greatest("kl", "cl") <= F.least("kl", "cl") * 2
-    by_gram = kg.join(cg, "g").where(ok_len).select("key", "choice")
-    by_token = kt.join(ct, "token").where(ok_len).select("key", "choice")
-    return by_gram.unionByName(by_token).distinct()
+    """(key, choice) pairs that share one of the key's rarest known bigrams, length ratio <= 2.
+
+    Only bigrams found in population names count, so a typo's own bigrams don't use up the
+    places; ``PROBES`` of them are looked up for each key.
+    """
+    known = _grams(choices.select("choice").distinct(), "choice")
+    rank = Window.partitionBy("key").orderBy("names", "g")
+    probes = _grams(keys.select(F.col("city_key").alias("key")).distinct(), "key").join(known.groupBy("g").agg(F.count("*").alias("names")), "g")
+    probes = probes.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= PROBES)
+    close = F.greatest(F.length("key"), F.length("choice")) <= F.least(F.length("key"), F.length("choice")) * 2
+    return probes.join(known, "g").where(close).select("key", "choice").distinct()
 
 
 def learned_city_matcher(spark: SparkSession, matches: DataFrame, choices: DataFrame, model_dir: str, seed: int = 11) -> DataFrame:
@@ -110,10 +114,11 @@ def learned_city_matcher(spark: SparkSession, matches: DataFrame, choices: DataF
         return scored.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
 
     held = best(labelled.where(F.col("fold") == 0))
-    acc_row = held.agg(F.avg((F.col("choice") == F.col("match")).cast("double")).alias("a"), F.count(F.lit(1)).alias("n")).first()
+    right = held.where(F.col("choice") == F.col("match")).count()
+    asked = keyed.where(F.col("match").isNotNull() & (F.pmod(F.xxhash64("city_key"), F.lit(5)) == 0)).count()
     model.write().overwrite().save(f"{model_dir}/model")
     spark.createDataFrame(
-        [(datetime.now(timezone.utc).isoformat(), acc_row["a"], int(acc_row["n"]))],
+        [(datetime.now(timezone.utc).isoformat(), right / max(1, asked), asked)],
         "trained_at string, held_out_top1_accuracy double, held_out_keys long",
     ).coalesce(1).write.mode("overwrite").json(f"{model_dir}/quality")
 

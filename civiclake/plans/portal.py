@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civiclake.functions.portal import gunzip, is_gzip_url, is_json_document, landing_name, parse_manifest
+from civiclake.functions.portal import gunzip, is_gzip_url, is_json_document, landing_name, parse_manifest, parse_resource
 
 
 def explode_manifest_resources(manifests: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def explode_manifest_resources(manifests: DataFrame) -> DataFrame:
     ok = manifests.where(F.col("status") == 200).select(
         "fetch_id", "dataset", "fetched_at", parse_manifest(F.col("body")).alias("m")
     )
-    rows = ok.select("fetch_id", "dataset", "fetched_at", F.posexplode("m.result.resources").alias("pos", "r"))
+    rows = ok.select("fetch_id", "dataset", "fetched_at", F.posexplode("m.result.resources").alias("pos", "entry"))
+    rows = rows.withColumn("r", parse_resource(F.col("entry")))
     return rows.where(F.col("r.url").isNotNull()).select(
         "fetch_id", "dataset", "fetched_at", F.col("pos").cast("int").alias("pos"),
         F.col("r.url").alias("url"), F.col("r.last_modified").alias("last_modified"),
@@ -56,8 +57,9 @@ def current_manifest_resources(manifests: DataFrame) -> DataFrame:
 
 
 def state_by_url(state: DataFrame) -> DataFrame:
-    """Ingestion state with one row per URL (copies collapse)."""
-    return state.select("dataset", "url", "last_modified").dropDuplicates(["url"])
+    """Ingestion state with one row per URL (the first by dataset name, should there be several)."""
+    first = state.groupBy("url").agg(F.min(F.struct("dataset", "last_modified")).alias("s"))
+    return first.select("s.dataset", "url", "s.last_modified")
 
 
 def detect_resource_changes(current: DataFrame, state: DataFrame, store_paths: DataFrame) -> DataFrame:
@@ -112,8 +114,10 @@ def land_changed_resources(current: DataFrame, state: DataFrame, store_paths: Da
 
 def upsert_landing_state(state: DataFrame, receipts: DataFrame) -> DataFrame:
     """New ingestion state: landed URLs take the manifest stamp (updated true); every other
-    state row stays as it was (updated false), including URLs no longer listed."""
-    updates = receipts.where("landed").select("dataset", "url", "last_modified", F.lit(True).alias("updated"))
+    state row stays as it was (updated false), including URLs no longer listed. A URL that
+    several datasets list takes the first dataset by name."""
+    landed = receipts.where("landed").groupBy("url").agg(F.min(F.struct("dataset", "last_modified")).alias("u"))
+    updates = landed.select("u.dataset", "url", "u.last_modified", F.lit(True).alias("updated"))
     kept = state_by_url(state).join(updates.select("url"), "url", "left_anti").select(
         "dataset", "url", "last_modified", F.lit(False).alias("updated")
     )

@@ -19,8 +19,8 @@ from civiclake import vocabulary as V
 
 HEADER_NAMES = [f.upper() for f in V.NOTICE_FIELDS]
 
-# A ';' outside double quotes: followed by an even number of quotes up to the line end.
-_FIELD_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separator while a line is split: a code point that no text may interchange.
+_SEPARATOR = "\uFDD0"
 
 
 def is_ignored_name(file_name: Column) -> Column:
@@ -37,6 +37,17 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda ln: F.regexp_replace(ln, "\r$", ""))
 
 
+def fields_of(line: Column) -> Column:
+    """Fields of a line: ';' separates outside double quotes, which are removed; empty ones are NULL.
+
+    Between quotes the pieces of a line alternate: the first, third, ... are outside. A quote
+    that is never closed reaches to the end of the line.
+    """
+    outside = lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ";", _SEPARATOR)).otherwise(piece)
+    fields = F.split(F.array_join(F.transform(F.split(line, '"'), outside), ""), _SEPARATOR)
+    return F.transform(fields, lambda x: F.nullif(x, F.lit("")))
+
+
 def header_of(text: Column) -> Column:
     """First line split on ';' (NULL for empty text)."""
     first = F.element_at(_lines(text), 1)
@@ -69,20 +80,14 @@ def parse_notification_files(raw_files: DataFrame) -> tuple[DataFrame, DataFrame
         "file_name",
         F.when(F.col("header").isNull(), "empty_file").otherwise("no_notification_header").alias("reason"),
     )
-    lines = good.select(
-        "dataset", "file_name", "header", F.posexplode(_lines(F.col("text"))).alias("pos", "line")
-    ).where((F.col("pos") > 0) & (F.length("line") > 0))
-    fields = F.transform(F.split(F.col("line"), _FIELD_SEPARATOR), lambda x: F.nullif(F.replace(x, F.lit('"'), F.lit("")), F.lit("")))
-    lines = lines.withColumn("fields", fields)
-    # Data lines are numbered within their file; the window runs per file over line positions only.
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("dataset", "file_name").orderBy("pos")
+    data = F.filter(_lines(F.col("text")), lambda line, i: (i > 0) & (F.length(line) > 0))
+    lines = good.select("dataset", "file_name", "header", F.posexplode(data).alias("pos", "line"))
+    lines = lines.withColumn("fields", fields_of(F.col("line")))
     cols = [
-        F.element_at("fields", F.array_position("header", F.lit(name)).cast("int")).alias(field)
+        F.try_element_at("fields", F.array_position("header", F.lit(name)).cast("int")).alias(field)
         for name, field in zip(HEADER_NAMES, V.NOTICE_FIELDS)
     ]
-    rows = lines.select(*cols, "dataset", "file_name", F.row_number().over(w).cast("int").alias("line_no"))
+    rows = lines.select(*cols, "dataset", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"))
     return rows, bad
 
 
