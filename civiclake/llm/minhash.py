@@ -61,7 +61,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     rest = [c for c in docs.columns if c not in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):  # few texts at a time
             texts = pa.chunked_array([batch.column(len(rest) + i).cast(pa.large_string()) for i in range(len(columns))])
             coded = texts.combine_chunks().fill_null("").dictionary_encode()
             prints = [x.tobytes().hex() for b in row_blocks(coded.dictionary) for x in signatures(b).astype(">u2")]
