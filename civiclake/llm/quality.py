@@ -57,6 +57,8 @@ def _statistics(block: Block, words, lines) -> np.ndarray:
 
 
 STATISTICS = len(_KINDS) + 7
+#: Labelled documents that a model learns from.
+SAMPLE = 12_000
 WIDTH = (1 << WORD_BITS) + (1 << META_BITS) + STATISTICS * LEVELS
 
 
@@ -88,7 +90,15 @@ def _input(docs: DataFrame, text: str, metadata: tuple[str, ...], *columns: Colu
     return docs.select(*columns, F.col(text).alias("text"), _metadata(metadata).alias("meta"))
 
 
-def train(docs: DataFrame, label: str = "quality", text: str = "text", metadata: tuple[str, ...] = ("n_chars",), rows: int = 12_000, epochs: int = 8) -> Model:
+def labelled(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = SAMPLE) -> DataFrame:
+    """The documents of about `rows` labels, chosen by the hash of the key.
+
+    The labels are thinned before the join, so that it broadcasts them and moves no text.
+    """
+    return docs.join(F.broadcast(spread_sample(labels, key, rows)), key)
+
+
+def train(docs: DataFrame, label: str = "quality", text: str = "text", metadata: tuple[str, ...] = ("n_chars",), rows: int = SAMPLE, epochs: int = 8) -> Model:
     """Fits the machine to about `rows` labelled documents, chosen by the hash of text and label.
 
     Rows without a label are left out; null texts count as empty. With no labelled row the model

@@ -20,7 +20,7 @@ def fold(folds: int) -> Column:
 def quality_model(spark: SparkSession, sf_dir: str) -> quality.Model:
     """Trained on the labelled documents outside the held-out third."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").where(fold(3) != 1)
-    return quality.train(_documents(spark, sf_dir).select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    return quality.train(quality.labelled(_documents(spark, sf_dir).select("doc_id", "text", "n_chars"), labels))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from civiclake.operators.materialize import materialize
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the quality classifier takes for good; it learns from the labelled ones outside the held-out third."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").where(fold(3) != 1)
-    model = quality.train(docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    model = quality.train(quality.labelled(docs.select("doc_id", "text", "n_chars"), labels))
     rows = whole(docs).withColumn("n_chars", F.col("row.n_chars"))
     return quality.score(rows, model, "row").where("score >= 0.5").select("row.*")
 
