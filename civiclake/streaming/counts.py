@@ -66,26 +66,25 @@ def stream_monthly_counts(
     return spark.read.parquet(latest)
 
 
-def late_row_flags(rows: DataFrame, seed_max: F.Column | None = None, tolerance_days: int = 90) -> DataFrame:
-    """Flag rows whose date is more than ``tolerance_days`` before the greatest date among
-    rows with a strictly earlier loaded_at (and ``seed_max``, the greatest date of earlier
-    batches). Rows with equal loaded_at do not affect each other.
+def watermarks(rows: DataFrame, steps: DataFrame | None = None) -> DataFrame:
+    """For each loaded_at, its greatest date ``top`` and ``newest``, the greatest date of all
+    strictly earlier ones. ``steps`` adds (loaded_at, top) pairs of earlier batches.
 
     The running maximum is a two-level prefix scan: per-timestamp maxima, prefix over
     hourly buckets (a small table) and prefix within each bucket, so no global window
     gathers the rows in one task.
     """
-    ts = rows.groupBy("loaded_at").agg(F.max("d").alias("ts_max"))
+    tops = rows.select("loaded_at", F.col("d").alias("top"))
+    if steps is not None:
+        tops = tops.unionByName(steps)
+    ts = tops.where("loaded_at is not null").groupBy("loaded_at").agg(F.max("top").alias("top"))
     ts = ts.withColumn("bucket", F.date_trunc("hour", F.col("loaded_at").cast("timestamp")))
-    buckets = ts.groupBy("bucket").agg(F.max("ts_max").alias("b_max"))
+    buckets = ts.groupBy("bucket").agg(F.max("top").alias("b_max"))
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("before_bucket", F.max("b_max").over(wb))
+    buckets = buckets.select("bucket", F.max("b_max").over(wb).alias("before_bucket"))
     wi = Window.partitionBy("bucket").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    ts = ts.withColumn("within", F.max("ts_max").over(wi)).join(buckets.select("bucket", "before_bucket"), "bucket")
-    parts = [F.col("before_bucket"), F.col("within")] + ([seed_max] if seed_max is not None else [])
-    ts = ts.select("loaded_at", F.greatest(*parts).alias("wm"))
-    flagged = rows.join(ts, "loaded_at")
-    return flagged.withColumn("late", F.coalesce(F.datediff("wm", "d") > tolerance_days, F.lit(False)))
+    ts = ts.withColumn("within", F.max("top").over(wi)).join(buckets, "bucket")
+    return ts.select("loaded_at", "top", F.greatest("before_bucket", "within").alias("newest"))
 
 
 def stream_watermarked_counts(
@@ -94,37 +93,34 @@ def stream_watermarked_counts(
 ) -> DataFrame:
     """Monthly counts that drop rows more than ``tolerance_days`` behind the newest date seen.
 
-    Each batch is flagged against the greatest date of all earlier batches (kept with the
-    results) and of its own rows with earlier loaded_at; accepted and dropped rows are
-    counted per (city_key, month) and merged into the next version of the result.
+    A row is late against the rows with a strictly earlier loaded_at, of its own batch and of
+    all earlier ones; a row without loaded_at is never late. Each version of the result keeps
+    the steps at which the newest date rose, at most one per date, so the counts do not depend
+    on where the stream is cut into batches, even between rows of one loaded_at.
     """
     rows = counted_rows(read_arrivals(spark, source, schema, max_files))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = _latest_version(spark, out, batch_id - 1)
-        seed = None
-        old = None
-        if prev is not None:
-            old = spark.read.parquet(prev)
-            seed_val = old.agg(F.max("max_d")).first()[0]
-            seed = F.lit(seed_val) if seed_val is not None else None
-        flagged = late_row_flags(batch, seed, tolerance_days)
-        counts = flagged.groupBy("city_key", "month").agg(
-            F.count_if(~F.col("late")).alias("notifications"),
-            F.count_if(F.col("late")).alias("dropped_late"),
-            F.max("d").alias("max_d"),
+        steps = spark.read.parquet(f"{out}/steps/{prev.rsplit('/', 1)[1]}") if prev else None
+        groups = batch.groupBy("city_key", "month", "d", "loaded_at").agg(F.count("*").alias("n")).persist()
+        marks = watermarks(groups, steps)
+        rises = marks.where("newest is null or top > newest").select("loaded_at", "top")
+        rises.write.mode("overwrite").parquet(f"{out}/steps/v={batch_id}")
+        late = F.coalesce(F.datediff("newest", "d") > tolerance_days, F.lit(False))
+        counts = groups.join(marks.select("loaded_at", "newest"), "loaded_at", "left").select(
+            "city_key", "month", F.when(late, 0).otherwise(F.col("n")).alias("notifications"),
+            F.when(late, F.col("n")).otherwise(0).alias("dropped_late"),
         )
-        if old is not None:
-            counts = old.unionByName(counts).groupBy("city_key", "month").agg(
-                F.sum("notifications").alias("notifications"),
-                F.sum("dropped_late").alias("dropped_late"),
-                F.max("max_d").alias("max_d"),
-            )
-        counts.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        if prev:
+            counts = counts.unionByName(spark.read.parquet(prev))
+        counts.groupBy("city_key", "month").agg(
+            F.sum("notifications").alias("notifications"), F.sum("dropped_late").alias("dropped_late")
+        ).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        groups.unpersist()
 
     run_batches(rows, handle, checkpoint)
     latest = _latest_version(spark, out, 1 << 30)
     if latest is None:
         return spark.createDataFrame([], "city_key string, month date, notifications bigint, dropped_late bigint")
-    r = spark.read.parquet(latest)
-    return r.select("city_key", "month", F.col("notifications").cast("long"), F.col("dropped_late").cast("long"))
+    return spark.read.parquet(latest)

@@ -1,6 +1,8 @@
 """Streaming monthly counts against batch counting and a row-by-row watermark replay."""
 
 import collections
+import datetime
+import glob
 import os
 
 import duckdb
@@ -46,3 +48,23 @@ def test_stream_counts_equal_batch_and_watermark_replay(spark, data_dir, scratch
     wm = stream_watermarked_counts(spark, src, schema, f"{scratch}/wm", f"{scratch}/ck2")
     got_wm = {(r.city_key, r.month): (r.notifications, r.dropped_late) for r in wm.collect()}
     assert got_wm == {k: (accepted[k], dropped[k]) for k in set(accepted) | set(dropped)}
+
+
+def test_watermark_does_not_depend_on_where_the_stream_is_cut(spark, scratch):
+    """Made-up arrivals: the second and third share a loaded_at, the last lacks one."""
+    rows = [("a", "01/01/2020", 1), ("a", "01/12/2020", 2), ("b", "01/02/2020", 2), ("b", "02/02/2020", 3), ("c", "05/12/2020", 3), ("c", "01/01/2019", None)]
+    day = lambda n: n and datetime.datetime(2021, 1, n)
+    table = spark.createDataFrame([(c, d, day(n)) for c, d, n in rows], "id_mn_resi string, dt_notific string, loaded_at timestamp")
+    results = []
+    for name, cuts in {"whole": [0, 6], "tie": [0, 2, 6], "single": range(7)}.items():
+        for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            part = spark.createDataFrame(table.collect()[start:stop], table.schema).coalesce(1)
+            part.write.parquet(f"{scratch}/{name}/{i}")
+            for file in glob.glob(f"{scratch}/{name}/{i}/*.parquet"):
+                os.utime(file, (1e9 + i, 1e9 + i))  # files are read in the order of their times
+        found = stream_watermarked_counts(spark, f"{scratch}/{name}/*", table.schema, f"{scratch}/{name}-out", f"{scratch}/{name}-ck", 1)
+        results.append(sorted((r.city_key, r.month.isoformat(), r.notifications, r.dropped_late) for r in found.collect()))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == [
+        ("a", "2020-01-01", 1, 0), ("a", "2020-12-01", 1, 0), ("b", "2020-02-01", 1, 1), ("c", "2019-01-01", 1, 0), ("c", "2020-12-01", 1, 0),
+    ]
