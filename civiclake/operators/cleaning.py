@@ -1,29 +1,12 @@
-"""Generic cleaning operators: required columns, sentinels, fills, renames, ordering."""
+"""Cleaning operators for any table: incomplete rows, missing text, newest rows first."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
-from pyspark.sql.window import Window
-
-
-def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where every column of ``cols`` is not NULL (pushed down to Parquet scans)."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-
-
-def require_any(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where at least one column of ``cols`` is not NULL."""
-    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in cols]))
-
-
-def exclude_sentinel(df: DataFrame, cols: Sequence[str], sentinel: str) -> DataFrame:
-    """Rows where none of ``cols`` equals ``sentinel`` exactly; a NULL also fails."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() & (F.col(c) != sentinel) for c in cols]))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -47,35 +30,6 @@ def fill_strings(df: DataFrame, sentinel: str) -> DataFrame:
     )
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename in one projection; names absent from ``df`` are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def select_ordered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
 def sort_newest_first(df: DataFrame, col: str) -> DataFrame:
     """Order by ``col`` descending, NULLs last; meant as the last step before output."""
     return df.orderBy(F.col(col).desc_nulls_last())
-
-
-def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """The first whole row per key by ``order_col`` (lowest first), NULLs in it kept."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def keep_last(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """The last whole row per key by ``order_col`` (highest first)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()

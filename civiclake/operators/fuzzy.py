@@ -32,15 +32,10 @@ from pyspark.sql.window import Window
 
 from civiclake.functions.similarity import score_pairs
 from civiclake.operators.materialize import materialize
-from civiclake.operators.sizing import broadcast_if_small
 
 # Lowest cutoff the prefix bounds above are derived for.
 MIN_CUTOFF = 90.0
 
-# Largest rank table (characters, tokens or bigrams) hinted for broadcast; larger ones
-# are shuffled.
-RANKS_MAX_ROWS = 1_000_000
-
 # Longest text whose bigram overlap bound can be zero (floor(0.636 * 3) - 1 = 0).
 SHORT_TEXT = 3
 
@@ -294,11 +289,11 @@ def similarity_join(
     lnames = left.select(F.col(left_col).alias("name")).where(F.col("name").isNotNull()).distinct().transform(materialize)
     rnames = right.select(F.col(right_col).alias("name")).where(F.col("name").isNotNull()).distinct().transform(materialize)
     # Rank tables are aggregates of the choice side (bounded by its alphabet, vocabulary
-    # and bigrams); they are broadcast after a size check. Signatures feed probes in both
+    # and bigrams); adaptive execution broadcasts them while small. Signatures feed probes in both
     # directions and the candidates feed two scorers, so each is materialized once in the
     # checkpoint folder instead of being recomputed per use.
     if ranks is None:
-        ranks = broadcast_if_small(char_ranks(rnames, "name"), RANKS_MAX_ROWS)
+        ranks = char_ranks(rnames, "name")
     # Character signatures serve only texts too short to share a bigram (3 characters or
     # fewer; token texts never exceed the raw length).
     short_len = F.length("name") <= SHORT_TEXT
@@ -306,10 +301,10 @@ def similarity_join(
     rsig = signatures(rnames.where(short_len), "name", ranks, variants).transform(materialize)
     ltok = rtok = None
     if token_probe:
-        tranks = broadcast_if_small(token_ranks(rnames, "name"), RANKS_MAX_ROWS)
+        tranks = token_ranks(rnames, "name")
         ltok = token_signatures(lnames, "name", tranks).transform(materialize)
         rtok = token_signatures(rnames, "name", tranks).transform(materialize)
-    granks = broadcast_if_small(gram_ranks(rnames, "name"), RANKS_MAX_ROWS)
+    granks = gram_ranks(rnames, "name")
     lgram = gram_signatures(lnames, "name", granks).transform(materialize)
     rgram = gram_signatures(rnames, "name", granks).transform(materialize)
     lbig = bigram_signatures(lnames, "name", granks, variants).transform(materialize)

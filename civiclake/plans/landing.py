@@ -174,7 +174,3 @@ def published_state(spark: SparkSession, root: str) -> DataFrame:
     if ptr is None:
         raise FileNotFoundError(f"no landing run has been published under {root}")
     return spark.read.parquet(ptr["state"])
-
-
-def has_published(spark: SparkSession, root: str) -> bool:
-    return read_pointer(spark, root) is not None

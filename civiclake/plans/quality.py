@@ -70,9 +70,6 @@ def file_overlap_report(notices: DataFrame) -> DataFrame:
     )
 
 
-LAG_BUCKETS = [(None, -1, "<0"), (0, 30, "0-30"), (31, 365, "31-365"), (366, 1095, "366-1095")]
-
-
 def lower_median_by_group(values: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Exact lower median of an integer column per group, computed from a value histogram.
 
