@@ -71,8 +71,9 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", rows_per_
     of the held-back texts stay under.
     """
     known = docs.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language")).where("text is not null and language is not null")
+    # One row for each language, which the model lists in any case: the texts stay where they are read.
     rates = known.groupBy("language").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("rate"))
-    picked = known.join(rates, "language").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+    picked = known.join(F.broadcast(rates), "language").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
     rows = map_blocks(picked, "language", "text", "index array<int>, value array<float>", _features).toArrow().sort_by([("language", "ascending")])
     if not rows.num_rows:
         return Model([UNDETERMINED], np.zeros((1 << BITS, size)), np.zeros((size, 1)), np.zeros(1), 1.0, 2.0)
