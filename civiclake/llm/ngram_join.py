@@ -2,8 +2,10 @@
 
 If two sets reach the threshold, they share a token among the first few of each, whatever the
 order of all tokens. Candidates meet in an index of the prefixes under the first order, which
-puts tokens that many texts share last. They must also share a prefix token under a second order
-and under its reverse; only then are their sets compared.
+puts tokens that many texts share last. Texts that only share a passage meet there too; a short
+parity bitmap of each set bounds from below how much two sets differ, and tells most of them apart
+before any set is moved. The rest must also share a prefix token under a second order and under
+its reverse; only then are their sets compared.
 
 Groups of copies don't give all their pairs. Texts with the same set are one class. Every
 class is first compared with one that is nearest to the front somewhere; what those
@@ -44,20 +46,28 @@ def _class(tokens: np.ndarray) -> int:
     return int((mix(tokens) * np.uint64(0x9E3779B97F4A7C15)).sum().astype(np.int64)) if len(tokens) else 0
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each bit, of at least as many bits as tokens, a power of two."""
+    width = max(64, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 0
+    hits = np.bincount((tokens & np.uint64(max(width, 1) - 1)).astype(np.int64), minlength=width)[:width]
+    return np.packbits(hits & 1, bitorder="little").view("<i8")
+
+
 def _survey(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """A row with class and size for each text, then the task's token counts in slices."""
-    counts, names = np.zeros(1 << BITS, np.uint32), ["id", "class", "n", "slice", "counts"]
+    """A row with class, size and parity bits for each text, then the task's token counts in slices."""
+    counts, names = np.zeros(1 << BITS, np.uint32), ["id", "class", "n", "parity", "slice", "counts"]
     kind = None
     for batch in batches:
         kind = batch.column(0).type
         for block in row_blocks(batch.column(1)):
             size, sets = block.last - block.first, [*_row_sets(block, words)]
             counts += np.bincount((np.concatenate(sets) & _MASK).astype(np.int64), minlength=len(counts)).astype(np.uint32)
-            columns = [pa.array([_class(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
+            parity = pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))
+            columns = [pa.array([_class(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), parity, pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, size), *columns], names=names)
     parts = [(i, x) for i, x in enumerate(np.split(counts, SLICES)) if x.any()]
     if parts:
-        blank = [pa.nulls(len(parts), t) for t in (kind, pa.int64(), pa.int64())]
+        blank = [pa.nulls(len(parts), t) for t in (kind, pa.int64(), pa.int64(), pa.list_(pa.int64()))]
         slices = [pa.array([i for i, _ in parts], pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for _, x in parts], pa.binary())]
         yield pa.RecordBatch.from_arrays([*blank, *slices], names=names)
 
@@ -100,11 +110,11 @@ def _prefixes(block: Block, words: int, percent: int, common) -> list:
 
 
 def _members(block: Block, numbers: pa.Array, words: int, wanted) -> list:
-    """The sets of the wanted rows, in a second order: by the tokens' hashes; none for the others."""
+    """The wanted rows' classes and their sets in a second order, by the tokens' hashes; no set for the others."""
     use = wanted.value[numbers.to_numpy(zero_copy_only=False).astype(np.int64)]
     sets = [np.sort(tokens.astype(np.int64)) if w else np.zeros(0, np.int64) for w, tokens in zip(use, _row_sets(block, words))]
     rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    return lists(rows, len(sets), np.concatenate(sets))
+    return [pa.array([_class(x.view(np.uint64)) for x in sets], pa.int64()), *lists(rows, len(sets), np.concatenate(sets))]
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -113,6 +123,21 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return F.expr(f"{100 + percent} * least({a}.n - {a}.pos, {b}.n - {b}.pos) >= {need} and 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)")
 
 
+def _alike(pairs: DataFrame, surveyed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes whose parity bitmaps differ no more than those of sets that reach the threshold may.
+
+    The wider bitmap is folded to the width of the other. Each bit that differs stands for a token in one set only.
+    """
+    involved = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
+    bits = surveyed.select("id", "class", "n", "parity").join(involved, ["id", "class"]).dropDuplicates(["class"])
+    both = pairs.join(bits.select(F.col("class").alias("a"), F.col("n").alias("n"), F.col("parity").alias("x")), "a")
+    both = both.join(bits.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("parity").alias("y")), "b")
+    width = "least(size(x), size(y))"
+    folded = lambda c: f"aggregate(sequence(i, size({c}) - 1, {width}), 0L, (bits, j) -> bits ^ {c}[j])"
+    apart = f"aggregate(sequence(0, {width} - 1), 0L, (sum, i) -> sum + bit_count({folded('x')} ^ {folded('y')}))"
+    return both.where(F.expr(f"{100 + percent} * {apart} <= {100 - percent} * (n + m)")).select("a", "b")
+
+
 def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """The pairs of classes that pass the other orders' filters and reach the threshold, as keys (src, dst)."""
     involved = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
@@ -137,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     a repeated row gives a repeated result.
     """
     kind = docs.select(key).schema[0].dataType.simpleString()
-    surveyed = materialize(docs.select(key, text).mapInArrow(partial(_survey, words=words), f"id {kind}, class long, n long, slice int, counts binary"))
+    surveyed = materialize(docs.select(key, text).mapInArrow(partial(_survey, words=words), f"id {kind}, class long, n long, parity array<long>, slice int, counts binary"))
     texts = surveyed.where("slice is null").select("id", "class", "n")
     classes = texts.where("n > 0 and id is not null").groupBy("class").agg(F.min("id").alias("id"))
     common = docs.sparkSession.sparkContext.broadcast(_commonness(surveyed))
@@ -151,7 +176,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     index = materialize(index.where("a.class != b.class").distinct())
 
     front = index.where(_possible("a", "b", percent)).groupBy(F.col("a.class").alias("a")).agg(F.min(F.struct("b.pos", "b.class"))["class"].alias("b"))
-    compare = lambda pairs: _compare(materialize(pairs), classes, docs, key, text, words, percent)
+    compare = lambda pairs: _compare(materialize(_alike(materialize(pairs), surveyed, classes, percent)), classes, docs, key, text, words, percent)
     links = compare(front)
     groups = lambda: connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
     joined = classes.join(groups(), "id", "left").select("class", F.coalesce("component", "id").alias("component"))
@@ -182,5 +207,5 @@ def _sets_of(docs: DataFrame, involved: DataFrame, key: str, text: str, words: i
         wanted[part] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
     sent = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"), number(key).alias("number"))
-    sets = map_blocks(rows, "id", "text", "items array<long>", partial(_members, words=words, wanted=sent), ("number",))
-    return sets.where(F.size("items") > 0).join(involved, "id").dropDuplicates(["id"]).select("class", "id", "items")
+    sets = map_blocks(rows, "id", "text", "class long, items array<long>", partial(_members, words=words, wanted=sent), ("number",))
+    return sets.where(F.size("items") > 0).join(involved, ["id", "class"]).dropDuplicates(["class"]).select("class", "id", "items")

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from civiclake.llm import minhash, ngram_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,3 +63,20 @@ def test_bands_find_verified_copies(spark):
     for r in found:
         a, b = sets[r.doc_id], sets[r.near_doc_id]
         assert r.jaccard == len(a & b) / len(a | b) >= 0.8
+
+
+def test_parity_bits_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n in [1, 2, 63, 64, 65, 200, 5000]:
+        tokens = rng.integers(0, 2**63, 2 * n, dtype=np.uint64)
+        a, b = tokens[:n], tokens[n // 5 : n + n // 3]
+        x, y = sorted((ngram_join._parity(a), ngram_join._parity(b)), key=len)
+        folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+        assert sum(int(v).bit_count() for v in (x ^ folded).view(np.uint64)) <= len(np.setxor1d(a, b))
+    assert len(ngram_join._parity(tokens[:0])) == 0
+
+
+def test_one_id_with_two_texts(spark):
+    texts = {i: t for i, t in made_up_copies()[:1]}[0]
+    docs = spark.createDataFrame([(5, texts), (5, "quite another text of more than five words"), (9, texts + " end")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in ngram_join.near_duplicates(docs).collect()) == [(5, 5), (5, 5), (9, 5)]
