@@ -2,8 +2,10 @@
 
 The landing store is a Parquet table of whole files (path, dataset, file_name, modified_at,
 size_bytes, content) and the ingestion state a Parquet table (dataset, url, last_modified).
-Each run writes the next version of both under ``<root>/store/<run>`` and
-``<root>/state/<run>`` and then publishes them by writing a pointer file
+Each run writes the files it landed under ``<root>/files/<batch>``, a list of every current
+path with its batch under ``<root>/store/<run>`` and the next state under
+``<root>/state/<run>``, so its cost follows what changed. The first run also takes in the
+files that were there before. A run is then published by writing a pointer file
 ``<root>/_published/<run>.json`` (to a temporary name, then renamed). Run names start
 with the run time, and readers follow the newest pointer, so a run that stops before
 publishing leaves the previous store and state in force, and running again from them
@@ -65,16 +67,6 @@ def write_pointer(spark: SparkSession, root: str, pointer: dict) -> None:
     fs.rename(tmp, final)
 
 
-def current_store_and_state(
-    spark: SparkSession, root: str, initial_store: DataFrame, initial_state: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The published store and state, or the initial ones before the first run."""
-    ptr = read_pointer(spark, root)
-    if ptr is None:
-        return initial_store.select(*STORE_COLUMNS), initial_state.select(*STATE_COLUMNS)
-    return spark.read.parquet(ptr["store"]), spark.read.parquet(ptr["state"])
-
-
 def run_landing(
     spark: SparkSession,
     root: str,
@@ -94,7 +86,12 @@ def run_landing(
     """
     run_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
     run_id = run_id or run_at.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    store, state = current_store_and_state(spark, root, initial_store, initial_state)
+    batch = f"{run_id}-{uuid.uuid4().hex[:8]}"
+    published = read_pointer(spark, root)
+    if published is None:
+        store, state = initial_store.select("path", F.lit(batch).alias("batch")), initial_state.select(*STATE_COLUMNS)
+    else:
+        store, state = spark.read.parquet(published["store"]), spark.read.parquet(published["state"])
     current = portal.current_manifest_resources(manifests)
     receipts = portal.land_changed_resources(current, state, store.select("path"), fetches).transform(materialize)
 
@@ -108,9 +105,14 @@ def run_landing(
         F.octet_length("w.content").cast("long").alias("size_bytes"),
         F.col("w.content").alias("content"),
     )
-    kept = store.join(new_files.select("path"), "path", "left_anti")
+    new_paths = winners.select(F.concat_ws("/", "dataset", "landing_name").alias("path"))
+    files = new_files.select(*(F.col(c).cast(initial_store.schema[c].dataType).alias(c) for c in STORE_COLUMNS))
+    if published is None:
+        files = files.unionByName(initial_store.select(*STORE_COLUMNS).join(new_paths, "path", "left_anti"))
+    files.withColumn("batch", F.lit(batch)).write.parquet(f"{root}/files/{batch}")
     store_path = f"{root}/store/{run_id}"
-    kept.select(*STORE_COLUMNS).unionByName(new_files.select(*STORE_COLUMNS)).write.mode("overwrite").parquet(store_path)
+    kept = store.join(new_paths, "path", "left_anti").select("path", "batch")
+    kept.unionByName(new_paths.withColumn("batch", F.lit(batch))).write.mode("overwrite").parquet(store_path)
 
     new_state = portal.upsert_landing_state(state, receipts).select(*STATE_COLUMNS)
     state_path = f"{root}/state/{run_id}"
@@ -163,10 +165,12 @@ def replay_with_commits(
 
 
 def published_store(spark: SparkSession, root: str) -> DataFrame:
+    """The current files: of each path, the one from the batch that the newest published run lists."""
     ptr = read_pointer(spark, root)
     if ptr is None:
         raise FileNotFoundError(f"no landing run has been published under {root}")
-    return spark.read.parquet(ptr["store"])
+    files = spark.read.parquet(f"{root}/files/*")
+    return files.join(spark.read.parquet(ptr["store"]), ["path", "batch"], "left_semi").select(*STORE_COLUMNS)
 
 
 def published_state(spark: SparkSession, root: str) -> DataFrame:

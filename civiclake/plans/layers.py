@@ -3,8 +3,8 @@
 Every layer is rebuilt in full from the one before it, so corrected files and files that
 are no longer listed still flow through. A layer is written to its own folder and marked
 done only after the write succeeded; a failed layer stops the refresh and leaves the later
-layers as they were, and running the refresh again skips the layers already done for the
-same landing run.
+layers as they were, and running the refresh again continues with that layer, from the same
+landing run; only a refresh that reached gold is followed by a new landing run.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ def refresh_layers(
 ) -> DataFrame:
     """Run the landing step, then rebuild bronze, silver (with its quarantine) and gold.
 
+    If the last refresh under `root` stopped before gold was written, finish that one instead.
     Returns the gold table as written.
     """
-    landing.run_landing(spark, root, manifests, fetches, initial_store, initial_state, run_at)
+    last = landing.read_pointer(spark, root)
+    if last is None or path_exists(spark, f"{root}/layers/{last['run']}/gold/_SUCCESS"):
+        landing.run_landing(spark, root, manifests, fetches, initial_store, initial_state, run_at)
     run = landing.read_pointer(spark, root)["run"]
     store = landing.published_store(spark, root)
 
