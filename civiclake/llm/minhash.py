@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, their likeness, and near copies through signature bands.
+"""MinHash fingerprints of documents, their likeness, and the keys of their signature bands.
 
 A text's set holds its 5-word shingles (A-Z in lower case), or its whole word sequence if it
 has fewer words. Each of the hash permutations keeps the smallest image of the set; two sets
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.frames import lists, map_blocks
 from civiclake.llm.textarrays import LOWER, Block, row_blocks, rows_of, segments, windows
 
 PERMUTATIONS, WORDS = 128, 5
@@ -39,17 +38,27 @@ def shingle_rows(block: Block, words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([hashes, extra])[order], rows[order]
 
 
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The smallest image of a set under every permutation; the largest value for an empty set."""
+    out = np.full(PERMUTATIONS, np.uint64(0xFFFFFFFFFFFFFFFF))
+    for at in range(0, len(hashes), 2048):  # bounds the memory of a very long text
+        images = hashes[at : at + 2048] * _A[:, None]
+        images += _B[:, None]
+        np.minimum(out, images.min(1), out=out)
+    return out
+
+
 def signatures(block: Block) -> np.ndarray:
-    """The smallest image of each row's shingles under every permutation; the largest value for an empty set."""
+    """The signature of each row's shingles."""
     hashes, rows = shingle_rows(block)
     bounds = np.searchsorted(rows, np.arange(block.last - block.first + 1))
-    out = np.full((len(bounds) - 1, PERMUTATIONS), np.uint64(0xFFFFFFFFFFFFFFFF))
-    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-        for at in range(a, b, 2048):  # bounds the memory of a very long text
-            images = hashes[at : min(b, at + 2048)] * _A[:, None]
-            images += _B[:, None]
-            np.minimum(out[i], images.min(1), out=out[i])
-    return out
+    return np.array([signature(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
+
+
+def band_keys(signed: np.ndarray, rows_per_band: int) -> np.ndarray:
+    """One number for each band of each signature: equal where all permutations of the band agree."""
+    values = signed.reshape(len(signed), -1, rows_per_band)
+    return (values * _A[:rows_per_band]).sum(2) + np.arange(values.shape[1], dtype=np.uint64)
 
 
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -77,34 +86,3 @@ def likeness(a: str, b: str) -> Column:
     """Share of permutations on which two fingerprints agree: an estimate of the Jaccard similarity."""
     same = F.filter(F.sequence(F.lit(1), F.lit(4 * PERMUTATIONS - 3), F.lit(4)), lambda i: F.substr(F.col(a), i, F.lit(4)) == F.substr(F.col(b), i, F.lit(4)))
     return F.size(same) / F.lit(float(PERMUTATIONS))
-
-
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, rows_per_band: int = 4) -> DataFrame:
-    """Documents whose set is like that of an earlier one: (key, near_key, jaccard), Jaccard computed exactly.
-
-    Every signature band groups documents; each is compared with the smallest key of its groups,
-    never with all others, so a group of n copies gives n - 1 pairs. Texts without words, null
-    keys and repeated rows of one key have no pairs.
-    """
-    bands = PERMUTATIONS // rows_per_band
-
-    def measure(block: Block) -> list:
-        values = signatures(block).reshape(-1, bands, rows_per_band)
-        keys = (values * _A[:rows_per_band]).sum(2) + np.arange(bands, dtype=np.uint64)
-        used = np.diff(block.offsets) > 0
-        rows = np.repeat(np.flatnonzero(used), bands)
-        return lists(rows, len(used), keys[used].ravel().view(np.int64))
-
-    def shingles(block: Block) -> list:
-        hashes, rows = shingle_rows(block)
-        return lists(rows, block.last - block.first, hashes.view(np.int64))
-
-    known = docs.where(F.col(key).isNotNull())
-    banded = map_blocks(known, key, text, "bands array<long>", measure).select(F.col(key).alias("near"), F.explode("bands").alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("near").alias("first"), F.max("near").alias("last")).where("first < last").drop("last")
-    pairs = banded.join(firsts, "band").where("first < near").select("near", "first").distinct()
-    sets = map_blocks(known, key, text, "items array<long>", shingles).groupBy(key).agg(F.array_distinct(F.first("items")).alias("items"))
-    both = pairs.join(sets.select(F.col(key).alias("near"), F.col("items").alias("a")), "near").join(sets.select(F.col(key).alias("first"), F.col("items").alias("b")), "first")
-    shared = F.size(F.array_intersect("a", "b"))
-    jaccard = shared / (F.size("a") + F.size("b") - shared)
-    return both.select(F.col("near").alias(key), F.col("first").alias(f"near_{key}"), jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from civiclake.llm import minhash, ngram_join
+from civiclake.llm import band_join, minhash, ngram_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -27,14 +27,18 @@ def made_up_copies():
     return [(i * 3, t) for i, t in enumerate(texts)]
 
 
-def test_components_equal_brute_force(spark):
-    docs = made_up_copies()
+def brute_force_components(docs):
     sets, component = {i: shingles(t) for i, t in docs}, {i: i for i, _ in docs}
+    alike = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in docs:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    component[i] = min(component[i], component[j])
+        for i, j in alike:
+            component[i] = min(component[i], component[j])
+    return sets, component
+
+
+def test_components_equal_brute_force(spark):
+    docs = made_up_copies()
+    sets, component = brute_force_components(docs)
     found = ngram_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
@@ -58,13 +62,29 @@ def test_fingerprints_estimate_the_similarity(spark):
 
 def test_bands_find_verified_copies(spark):
     sets = {i: shingles(t) for i, t in made_up_copies()}
-    found = minhash.near_copies(spark.createDataFrame(made_up_copies(), "doc_id long, text string")).collect()
+    found = band_join.near_copies(spark.createDataFrame(made_up_copies(), "doc_id long, text string")).collect()
     assert len(found) >= 10
     for r in found:
         a, b = sets[r.doc_id], sets[r.near_doc_id]
         assert r.jaccard == len(a & b) / len(a | b) >= 0.8
 
 
+def test_band_groups_equal_brute_force(spark):
+    """Twenty made-up versions under the threshold stand before the two equal originals and one close copy."""
+    rng = random.Random(5)
+    base = [f"v{rng.randrange(5000)}" for _ in range(200)]
+    edited = lambda places: " ".join(f"x{rng.randrange(10**6)}" if i in places else w for i, w in enumerate(base))
+    versions = [edited({33 * k + rng.randrange(28) for k in range(6)}) for _ in range(20)]
+    versions += [" ".join(base), " ".join(base), edited({100})]
+    docs = made_up_copies() + [(1000 + i, t) for i, t in enumerate(versions)]
+    _, component = brute_force_components(docs)
+    assert component[1021] == component[1022] == 1020
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in band_join.copy_groups(rows).collect()}
+    assert found == {i: c for i, c in component.items() if c != i}
+    assert band_join.copy_groups(rows.limit(0)).count() == 0
+
+
 def test_parity_bits_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for n in [1, 2, 63, 64, 65, 200, 5000]:
