@@ -1,12 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; `run` writes it as Parquet to the
-checkpoint folder and hands it on. `sf_dir` holds the tables `documents` and `labels`.
+checkpoint folder and hands it on. `sf_dir` holds the tables `documents` and `labels`. Spark rereads
+files in an order of its own, so the tokens come with their position in the mixture.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm import bpe, language, mixing, ngram_join, quality
@@ -40,11 +41,17 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mixing.in_mixed_order(mixing.mix_sources(docs)).select(*docs.columns)
 
 
+def stored_position() -> Column:
+    """A row's place in the order its table was written in: by task, by the task's files, and within the file."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return F.shiftleft(number(r"^part-(\d+)"), 43) + F.shiftleft(number(r"-c(\d+)\."), 31) + F.col("_metadata.row_index")
+
+
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, and whether they decode to the very text."""
-    both = bpe.decode(bpe.encode(whole(docs), "row"))
+    """The documents' token ids, and whether they decode to the very text; sort by `position` to read them in the order of the stored `docs`."""
+    both = bpe.decode(bpe.encode(whole(docs.withColumn("position", stored_position())), "row"))
     exact = F.col("decoded") == F.coalesce("row.text", F.lit(""))
-    return both.select("row.doc_id", "row.lang", "row.source", F.size("ids").alias("n_tokens"), exact.alias("exact"), "ids")
+    return both.select("row.doc_id", "row.lang", "row.source", F.size("ids").alias("n_tokens"), exact.alias("exact"), "ids", "row.position")
 
 
 STAGES = [
