@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import bpe, language, mixing, ngram_join, quality, repetition, sharding, token_shards
+from civiclake.llm import bpe, language, mixing, ngram_join, quality, repetition, sharding, token_shards, url_filter, vector_codes
+from civiclake.operators.materialize import materialize
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,3 +74,29 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's n-gram set size and group of near duplicates."""
     return ngram_join.near_duplicates(_documents(spark, sf_dir))
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every whole vector's code and error, its label's error, and a digest of the codebooks."""
+    vectors = vector_codes.whole_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    books = vector_codes.train(vectors)
+    coded = vector_codes.with_label_errors(materialize(vector_codes.encode(vectors, books)))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select(F.col("key").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+#: What may be fetched from which hosts and folders; the longest fitting rule holds.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL may be fetched, and the rule that says so, if any."""
+    urls = url_filter.decided(spark.read.parquet(f"{sf_dir}/pages.parquet"), URL_RULES)
+    found = url_filter.judge(urls, URL_RULES, url_filter.train(urls, URL_RULES))
+    return found.select(F.col("key").alias("page_id"), "host", "path", "rule", "verdict", "score")
