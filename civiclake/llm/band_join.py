@@ -1,8 +1,10 @@
 """Near copies among all documents: signature bands find candidates, exact Jaccard similarity decides.
 
 Texts with the same set are one class. In every bucket of a band, each class is first compared
-with the bucket's head; members that these links leave in different groups are then compared
-with each other, so a head unlike the rest hides no pair behind it.
+with the bucket's head: the class that meets the most others over all its bands, as the original of
+many edited copies does. A bucket may also hold texts that only share a passage, or copies unlike its
+head. Classes that meet in a bucket but end up in different groups therefore go through the n-gram
+join, which finds the links among them without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -11,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.llm import ngram_join
 from civiclake.llm.frames import lists, map_blocks
 from civiclake.llm.minhash import WORDS, band_keys, signature
 from civiclake.llm.ngram_join import _alike, _class, _parity, _row_sets, _sets_of
 from civiclake.llm.textarrays import Block
-from civiclake.operators.components import connected_components
 from civiclake.operators.materialize import materialize
 
 
@@ -50,24 +52,27 @@ def _linked(docs: DataFrame, key: str, text: str, percent: int, rows_per_band: i
     texts = materialize(measured.withColumnRenamed(key, "id").where("n > 0"))
     classes = materialize(texts.groupBy("class").agg(F.min("id").alias("id")))
 
-    bucket = Window.partitionBy("band")
     index = texts.select("class", "bands").dropDuplicates(["class"]).select("class", F.explode("bands").alias("band"))
-    index = index.withColumns({"head": F.min("class").over(bucket), "last": F.max("class").over(bucket)})
-    index = materialize(index.where("head < last and class != head").drop("last"))
+    shared = index.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    index = materialize(index.join(shared, "band"))
+    met = index.groupBy("class").agg(F.sum("size").alias("met"))
+    heads = index.join(met, "class").groupBy("band").agg(F.max(F.struct("met", "class"))["class"].alias("head"))
+    index = materialize(index.join(heads, "band").select("band", "class", "head"))
 
     verified = lambda pairs: _verified(pairs.distinct(), texts, classes, docs, key, text, percent)
-    links = verified(index.select(F.col("class").alias("a"), F.col("head").alias("b")))
+    links = verified(index.where("class != head").select(F.col("class").alias("a"), F.col("head").alias("b")))
 
     def grouped() -> DataFrame:
-        found = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
-        return classes.join(found, "id", "left").select("class", "id", F.coalesce("component", "id").alias("component"))
-
-    placed = materialize(index.join(grouped(), "class").select("band", "class", "component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = placed.join(mixed, "band")
-    other = placed.select("band", F.col("class").alias("b"), F.col("component").alias("other"))
-    rest = placed.join(other, "band").where("component < other").select(F.col("class").alias("a"), "b")
-    links = links.union(verified(rest))
+        return classes.join(ngram_join.components_of(links), "id", "left").select("class", "id", F.coalesce("component", "id").alias("component"))
+
+    placed = index.join(grouped().withColumnRenamed("id", "first"), "class")
+    mixed = materialize(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"))
+    apart = index.join(mixed, "band").select("class").distinct().join(classes, "class").select(F.col("id").alias(key))
+    rest = materialize(docs.select(key, text).join(apart, key, "left_semi"))
+    _, _, found = ngram_join.links_between(rest, key, text, WORDS, percent)
+    found = found.join(classes.select(F.col("id").alias("src"), F.col("class").alias("a")), "src")
+    found = found.join(classes.select(F.col("id").alias("dst"), F.col("class").alias("b")), "dst")
+    links = links.union(verified(found.select("a", "b")))
     return texts.select("id", "class"), grouped(), links
 
 

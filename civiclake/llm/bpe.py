@@ -2,8 +2,9 @@
 
 Merges are applied in the order of the merge list, so unread text acts on a token only through
 a chain of ever later merges. `lookahead` bounds the length of such chains; tokens that end
-further than that from the end of the text read so far are stable. Between words the split
-pattern makes every token stable at once, which lets equal words be encoded once.
+further than that from the end of the text read so far are stable. Every text longer than one
+window is read that way. In a text that fits a window, the split pattern makes the tokens stable
+at the end of each word, which lets equal words be encoded once.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from civiclake.llm.textarrays import Block, span_hashes
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WINDOW, KNOWN_WORDS, IDS = 1 << 14, 400_000, 1 << 16
+WINDOW, KNOWN_WORDS, IDS = 1 << 14, 50_000, 1 << 16
 
 
 def _byte_of() -> dict[str, int]:
@@ -49,21 +50,20 @@ def lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 
 
 class Codec:
-    """Encodes and decodes with a byte-level BPE file of the tokenizers library."""
+    """Encodes with a byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
         byte = _byte_of()
         raw = lambda token: bytes(byte[c] for c in token)
-        vocabulary, special = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"]]
+        model, vocabulary, special = _read(path)
+        pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         order = [*(c for c in byte), *(a + b for a, b in pairs)]  # what is merged first has the lowest rank
         #: The id of each token, by its rank.
         self.id_of = np.array([*(vocabulary[t] for t in order), *special.values()], np.int32)
         ranks = {raw(t): i for i, t in enumerate(order)}
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t: len(order) + i for i, t in enumerate(special)})
-        self.bytes_of = {vocabulary[t]: raw(t) for t in order} | {i: t.encode() for t, i in special.items()}
+        #: The number of bytes of each token, by its rank.
+        self.size_of = np.array([*(len(t) for t in order), *(len(t.encode()) for t in special)])
         self.ahead = max([lookahead([(raw(a), raw(b)) for a, b in pairs]), *(len(t.encode()) for t in special)]) + 8
         self.safe = np.ones(256, bool)  # a blank before one of these bytes always begins a new piece
         self.safe[:0x21] = False
@@ -86,7 +86,7 @@ class Codec:
                 end -= 1
             found = np.array(self.tokens(data[at:end]), np.int64)
             if end < len(data):
-                ends = at + np.cumsum([len(self.bytes_of[i]) for i in self.id_of[found].tolist()])
+                ends = at + np.cumsum(self.size_of[found])
                 stable = [k for k in range(int(np.searchsorted(ends, end - self.ahead, "right")), 0, -1) if data[ends[k - 1]] & 0xC0 != 0x80 and data[ends[k - 1]] != 0x27][:1]
                 if not stable:  # nowhere to go on from: read more first
                     size *= 2
@@ -101,6 +101,8 @@ class Codec:
             return pa.array([[]] * (block.last - block.first), pa.list_(pa.int32()))
         begins = np.zeros(len(block.data) + 1, bool)
         begins[:-2] = (block.data[:-1] == 0x20) & self.safe[block.data[1:]]
+        for row in np.flatnonzero(np.diff(block.offsets) > WINDOW):  # these are streamed
+            begins[block.offsets[row] : block.offsets[row + 1]] = False
         begins[block.offsets] = True
         starts = np.flatnonzero(begins[:-1])
         keys, first, where = np.unique(span_hashes(block.data, starts), return_index=True, return_inverse=True)
@@ -126,6 +128,22 @@ class Codec:
         ids = ids[np.arange(before[-1]) + np.repeat(offsets[where] - before[:-1], count)]
         return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(starts, block.offsets)].astype(np.int32)), pa.array(ids))
 
+
+def _read(path: str) -> tuple[dict, dict[str, int], dict[str, int]]:
+    """The model of a tokenizers file, its vocabulary and its special tokens."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return spec["model"], spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+
+
+class Decoder:
+    """Gives back the text of token ids; needs the vocabulary only."""
+
+    def __init__(self, path: str) -> None:
+        byte = _byte_of()
+        _, vocabulary, special = _read(path)
+        self.bytes_of = {i: bytes(map(byte.__getitem__, t)) for t, i in vocabulary.items() if t not in special} | {i: t.encode() for t, i in special.items()}
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that aren't UTF-8 become replacement characters."""
         state, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
@@ -140,6 +158,11 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+@lru_cache(1)
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def default_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -163,7 +186,7 @@ def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = part.column(len(rest))
-                texts = [codec(path).decode(x.values.to_numpy()) if x.is_valid else "" for x in ids]
+                texts = [decoder(path).decode(x.values.to_numpy()) if x.is_valid else "" for x in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*rest, "ids", "decoded"])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*rest, "ids").schema]

@@ -14,6 +14,8 @@ from civiclake.llm.textarrays import LOWER, Block
 
 BITS, SIZES = 14, (2, 3, 4)
 PIECE = 1 << 20
+#: Under this calibrated probability, all other languages together are likelier than the best one.
+LEAST_SCORE = 0.5
 UNDETERMINED = "und"
 
 #: Letters in lower case and bytes of other alphabets as they are; all else is a gap between words.
@@ -27,7 +29,6 @@ class Model(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    least_score: float
 
 
 def _subwords(block: Block, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,21 +63,21 @@ def _features(block: Block) -> list:
     return lists(rows, n, (keys & ((1 << BITS) - 1)).astype(np.int32), share.astype(np.float32))
 
 
-def train(docs: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 1500, epochs: int = 12, size: int = 16, rejected: float = 0.001) -> Model:
+def train(docs: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 1500, epochs: int = 12, size: int = 16) -> Model:
     """Learns from about `rows_per_language` documents of each language, chosen by hash over all of them.
 
-    Rows without text or language are left out; if none is left, every text is `und` and not
-    accepted. A fifth of the sample is held back to set the
-    softmax temperature and the score under which a text is rejected: the one that `rejected`
-    of the held-back texts stay under.
+    Copies of a text count once. Rows without text or language are left out; if none is left, every
+    text is `und` and not accepted. A fifth of the sample is held back to set the softmax
+    temperature, which makes scores probabilities.
     """
     known = docs.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language")).where("text is not null and language is not null")
     # One row for each language, which the model lists in any case: the texts stay where they are read.
     rates = known.groupBy("language").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("rate"))
     picked = known.join(F.broadcast(rates), "language").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+    picked = picked.select("language", "text").distinct()  # however many copies of it there are
     rows = map_blocks(picked, "language", "text", "index array<int>, value array<float>", _features).toArrow().sort_by([("language", "ascending")])
     if not rows.num_rows:
-        return Model([UNDETERMINED], np.zeros((1 << BITS, size)), np.zeros((size, 1)), np.zeros(1), 1.0, 2.0)
+        return Model([UNDETERMINED], np.zeros((1 << BITS, size)), np.zeros((size, 1)), np.zeros(1), 1.0)
     names, label = np.unique(rows["language"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
     samples = Samples(rows["index"], rows["value"], 1 << BITS)
     order = np.lexsort((np.add.reduceat(np.append(samples.value * samples.index, 0), samples.bounds[:-1]), label))
@@ -97,7 +98,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", rows_per_
     logits = np.concatenate([samples.dense(held[i : i + 64]) @ embeddings @ weights + bias for i in range(0, len(held), 64)])
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), label[held]] + 1e-9).mean()
     temperature = float(min(2.0 ** np.arange(-3, 4, 0.25), key=loss))
-    return Model(names.tolist(), embeddings, weights, bias, temperature, float(np.quantile(_softmax(logits / temperature).max(1), rejected)))
+    return Model(names.tolist(), embeddings, weights, bias, temperature)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -105,11 +106,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
-def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
     """(key, lang_pred, score, accepted): the likeliest language and its calibrated probability.
 
     A null text or one without any letter is `und` with score 0. Those, and texts scored under
-    the model's least score, aren't accepted.
+    `least_score`, aren't accepted. Texts are read whole; repeated rows give repeated results.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.embeddings @ model.weights, model.bias, model.temperature))
 
@@ -138,5 +139,5 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
         key,
         F.when(F.col("best") < 0, F.lit(UNDETERMINED)).otherwise(F.get(languages, F.col("best"))).alias("lang_pred"),
         "score",
-        ((F.col("best") >= 0) & (F.col("score") >= F.lit(model.least_score))).alias("accepted"),
+        ((F.col("best") >= 0) & (F.col("score") >= F.lit(least_score))).alias("accepted"),
     )

@@ -61,25 +61,26 @@ def band_keys(signed: np.ndarray, rows_per_band: int) -> np.ndarray:
     return (values * _A[:rows_per_band]).sum(2) + np.arange(values.shape[1], dtype=np.uint64)
 
 
-def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Replaces text columns by fingerprint columns named by `columns`; the other columns stay.
+def fingerprints(texts: pa.Array) -> list[str]:
+    """Four hexadecimal digits for each permutation; texts without words, null ones too, share one fingerprint."""
+    coded = texts.cast(pa.large_string()).fill_null("").dictionary_encode()  # equal texts are hashed once
+    prints = [x.tobytes().hex() for b in row_blocks(coded.dictionary) for x in signatures(b).astype(">u2")]
+    return pa.array(prints, pa.string()).take(coded.indices).to_pylist()
 
-    A fingerprint has four hexadecimal digits for each permutation. Null texts count as empty,
-    and texts without words share one fingerprint. Equal texts of a batch are hashed once.
+
+def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Replaces the text column by its fingerprint; the other columns stay, and so do repeated rows.
+
+    Texts are hashed whole, however long. An existing column `name` is replaced.
     """
-    rest = [c for c in docs.columns if c not in columns]
+    rest = [c for c in docs.columns if c not in (text, name)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):  # few texts at a time
-            texts = pa.chunked_array([batch.column(len(rest) + i).cast(pa.large_string()) for i in range(len(columns))])
-            coded = texts.combine_chunks().fill_null("").dictionary_encode()
-            prints = [x.tobytes().hex() for b in row_blocks(coded.dictionary) for x in signatures(b).astype(">u2")]
-            values = pa.array(prints, pa.string()).take(coded.indices)
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(rest)], *(values.slice(i * n, n) for i in range(len(columns)))], names=[*rest, *columns.values()])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fingerprints(batch.columns[-1]), pa.string())], names=[*rest, name])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema]
-    return docs.select(*rest, *columns).mapInArrow(run, ", ".join([*kept, *(f"`{c}` string" for c in columns.values())]))
+    return docs.select(*rest, text).mapInArrow(run, ", ".join([*kept, f"`{name}` string"]))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -52,21 +52,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     out, its later slots stay empty and the others go on at their weights. An existing column
     named like a new one is replaced.
     """
-    docs = docs.drop("block", "release", "deadline", "slot", "place").withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
-    counts = {r[0]: r[1] for r in docs.groupBy("_source").count().collect()}  # one number for each source
+    docs = docs.drop("block", "release", "deadline", "slot", "place")
+    keys = {f"key{i}": F.col(c) for i, c in enumerate(order)}
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("of"), *(c.alias(k) for k, c in keys.items()))
+    counts = {r[0]: r[1] for r in rows.groupBy("of").count().collect()}  # one number for each source
     usual = {s: n**power for s, n in counts.items()}
     given = {s: w for s, w in (weights or {}).items() if s in counts}
     scale = sum(given.values()) / sum(usual[s] for s in given) if given else 1.0
     quota = quotas({s: given.get(s, usual[s] * scale) for s in sorted(counts)}, max(1024, 1 << (8 * len(counts)).bit_length())) if counts else {}
-    turns = [dict(zip(("_source", "_turn", "_slot", "_release", "_deadline", "_quota"), (*row, quota[row[0]]))) for row in one_period(quota)]
-    kind = "array<struct<_source string, _turn long, _slot long, _release long, _deadline long, _quota long>>"
+    turns = [dict(zip(("of", "turn", "_slot", "_release", "_deadline", "each"), (*row, quota[row[0]]))) for row in one_period(quota)]
+    kind = "array<struct<of string, turn long, _slot long, _release long, _deadline long, each long>>"
     table = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(turns)), kind)).alias("t")).select("t.*")
-    each = table.groupBy("_source").agg(F.first("_quota").alias("_each"))
-    rows = number_rows(docs, ["_source"], list(order), "_rank").withColumn("block", F.expr(f"_rank div {block_rows}"))
-    rows = rows.join(F.broadcast(each), "_source").withColumns({"_turn": F.expr("block % _each"), "_start": F.expr("block div _each") * len(turns)})
-    rows = rows.join(F.broadcast(table), ["_source", "_turn"])
-    out = {c: F.col("_start") + F.col(f"_{c}") for c in ("release", "deadline", "slot")} | {"place": (F.col("_rank") % block_rows).cast("int")}
-    return rows.withColumns(out).select(*docs.drop("_source").columns, "block", *out)
+    each = table.groupBy("of").agg(F.first("each").alias("each"))
+    rows = number_rows(rows, ["of"], list(keys)).withColumn("block", F.expr(f"rank div {block_rows}"))
+    rows = rows.join(F.broadcast(each), "of").withColumns({"turn": F.expr("block % each"), "start": F.expr("block div each") * len(turns)})
+    rows = rows.join(F.broadcast(table.drop("each")), ["of", "turn"])
+    out = {c: F.col("start") + F.col(f"_{c}") for c in ("release", "deadline", "slot")} | {"place": (F.col("rank") % block_rows).cast("int")}
+    return rows.select("row.*", "block", *(x.alias(c) for c, x in out.items()))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

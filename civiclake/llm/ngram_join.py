@@ -97,14 +97,18 @@ def _prefix(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n + (-percent * n // 100) + 1
 
 
-def _prefixes(block: Block, words: int, percent: int, common) -> list:
-    """Each set's first tokens, with those that few texts share in front."""
+def _prefixes(block: Block, words: int, percent: int, common, seen: set[int]) -> list:
+    """Each set's first tokens, with those that few texts share in front; none for a set that the task has `seen`."""
     found, classes, sizes = [], [], []
     for tokens in _row_sets(block, words):
-        keys = np.sort((common.value[tokens & _MASK].astype(np.uint64) << np.uint64(56)) | (mix(tokens) >> np.uint64(8)))
-        found.append(keys[: _prefix(len(keys), percent) if len(keys) else 0])
         classes.append(_class(tokens))
         sizes.append(len(tokens))
+        if classes[-1] in seen:
+            found.append(np.zeros(0, np.uint64))
+            continue
+        seen.add(classes[-1])
+        keys = np.sort((common.value[tokens & _MASK].astype(np.uint64) << np.uint64(56)) | (mix(tokens) >> np.uint64(8)))
+        found.append(keys[: _prefix(len(keys), percent) if len(keys) else 0])
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
     return [pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), *lists(rows, len(found), np.concatenate(found).astype(np.int64))]
 
@@ -152,14 +156,15 @@ def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, te
     return materialize(both.where(forward & backward).where(enough).select("src", "dst"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id) for every row of `docs`.
+def components_of(links: DataFrame) -> DataFrame:
+    """(id, component) for the keys that have links."""
+    return connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
 
-    A text's set holds its distinct n-grams of `words` words (A-Z in lower case), or its whole
-    word sequence if that is shorter. Two texts are linked when their sets' Jaccard similarity is
-    `percent` hundredths or more; a component's id is the smallest key that links reach. Texts
-    without words, null ones included, have an empty set and stand alone. Keys are whole numbers;
-    a repeated row gives a repeated result.
+
+def links_between(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Texts (id, class, n), classes with the smallest key of each (class, id), and links (src, dst) between such keys.
+
+    The links connect what is to be connected, not all pairs that reach the threshold.
     """
     kind = docs.select(key).schema[0].dataType.simpleString()
     surveyed = materialize(docs.select(key, text).mapInArrow(partial(_survey, words=words), f"id {kind}, class long, n long, parity array<long>, slice int, counts binary"))
@@ -167,7 +172,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     classes = texts.where("n > 0 and id is not null").groupBy("class").agg(F.min("id").alias("id"))
     common = docs.sparkSession.sparkContext.broadcast(_commonness(surveyed))
 
-    fronts = map_blocks(docs.where(F.col(key).isNotNull()), key, text, "class long, n long, tokens array<long>", partial(_prefixes, words=words, percent=percent, common=common))
+    fronts = map_blocks(docs.where(F.col(key).isNotNull()), key, text, "class long, n long, tokens array<long>", partial(_prefixes, words=words, percent=percent, common=common, seen=set()))
     index = fronts.select("class", "n", F.posexplode("tokens").alias("pos", "token"))
     index = index.select("token", "class", F.expr("n << 32 | pos").alias("place")).repartition("token")  # three numbers a row to move
     index = index.select("token", "class", F.expr("place >> 32").alias("n"), F.expr("place & 4294967295").alias("pos"))
@@ -178,8 +183,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     front = index.where(_possible("a", "b", percent)).groupBy(F.col("a.class").alias("a")).agg(F.min(F.struct("b.pos", "b.class"))["class"].alias("b"))
     compare = lambda pairs: _compare(materialize(_alike(materialize(pairs), surveyed, classes, percent)), classes, docs, key, text, words, percent)
     links = compare(front)
-    groups = lambda: connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
-    joined = classes.join(groups(), "id", "left").select("class", F.coalesce("component", "id").alias("component"))
+    joined = classes.join(components_of(links), "id", "left").select("class", F.coalesce("component", "id").alias("component"))
 
     entries = index.select("token", "a").union(index.select("token", F.col("b").alias("a"))).distinct()
     placed = materialize(entries.withColumn("class", F.col("a.class")).join(joined, "class").select("token", "a", "component"))
@@ -188,7 +192,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     other = placed.select("token", F.col("a").alias("b"), F.col("component").alias("other"))
     rest = placed.join(other, "token").where(F.col("component") < F.col("other")).where(_possible("a", "b", percent))
     links = links.union(compare(rest.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()))
-    found = groups()
+    return texts, classes, links
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """(key, n_shingles, component_id) for every row of `docs`.
+
+    A text's set holds its distinct n-grams of `words` words (A-Z in lower case), or its whole
+    word sequence if that is shorter. Two texts are linked when their sets' Jaccard similarity is
+    `percent` hundredths or more; a component's id is the smallest key that links reach. Texts
+    without words, null ones included, have an empty set and stand alone. Keys are whole numbers;
+    a repeated row gives a repeated result.
+    """
+    texts, classes, links = links_between(docs, key, text, words, percent)
+    found = components_of(links)
 
     named = classes.join(found, "id", "left").select("class", F.coalesce("component", "id").alias("component"))
     named = texts.join(named.withColumn("some", F.lit(True)), (texts["class"] == named["class"]) & (texts["n"] > 0), "left")

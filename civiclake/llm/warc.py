@@ -16,22 +16,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
-_BREAKS = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|main|blockquote|pre|body)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
+_TAG = re.compile(r"<(?:!--|/?([a-z][a-z0-9]*)|[/!]?)", re.I)
+_CLOSING = re.compile(r"</(script|style|noscript|template)\s*>", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b", re.I), re.compile(r"</title\s*>", re.I)
+_BREAKS = set("p div br hr h1 h2 h3 h4 h5 h6 li ul ol tr table article section nav header footer main blockquote pre body".split())
 _BLANKS, _LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n[ \n]*")
 
 RECORD = "record_id string, record_type string, refers_to string, target_uri string, block_digest string, source_digest string, content_length long, record string"
 
 
 def plain_text(page: str) -> str:
-    """A page's visible text, one line for each block; entities are resolved last, so they can't form tags."""
-    text = _TAG.sub("", _BREAKS.sub("\n", _HEAD.sub("", _HIDDEN.sub("", page))))
+    """A page's visible text, one line for each block; entities are resolved last, so they can't form tags.
+
+    The page is read once from left to right. Markup that is never closed stays as text.
+    """
+    closings: dict[str, list[tuple[int, int]]] = {}
+    for m in _CLOSING.finditer(page):
+        closings.setdefault(m[1].lower(), []).append(m.span())
+    for spans in closings.values():
+        spans.reverse()  # the next one is last
+    parts, head, at, comment_end = [], None, 0, page.find("-->")
+    while m := _TAG.search(page, at):
+        parts.append(page[at : m.start()])
+        name, opening = (m[1] or "").lower(), page[m.start() + 1 : m.start() + 2] != "/"
+        if m[0] == "<!--":
+            if -1 < comment_end < m.end():
+                comment_end = page.find("-->", m.end())
+            if comment_end > -1:
+                at = comment_end + 3
+                continue
+        spans = closings.get(name, []) if opening else []
+        while spans and spans[-1][0] < m.end():
+            spans.pop()
+        if spans:
+            at = spans[-1][1]
+            continue
+        end = page.find(">", m.end())
+        if end < 0:
+            at = m.start()
+            break
+        if not m[1] and m[0] != "<!" and m[0] != "<!--":  # a sign, not a tag
+            parts.append(m[0])
+            at = m.end()
+            continue
+        if name == "head":
+            if opening and head is None:
+                head = len(parts)
+            elif not opening and head is not None:
+                del parts[head:]
+                head = None
+        elif name in _BREAKS:
+            parts.append("\n")
+        at = end + 1
+    text = "".join(parts) + page[at:]
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(page: str) -> str:
+    """The text of the first title; none if it isn't closed."""
+    start = _TITLE.search(page)
+    begin = page.find(">", start.end()) if start else -1
+    end = _TITLE_END.search(page, begin) if begin > -1 else None
+    return html.unescape(page[begin + 1 : end.start()]) if end else ""
+
+
 def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -42,7 +90,8 @@ def _clean(value: str | None) -> str:
 
 
 def _record(kind: str, source: dict, source_digest: str, media: str, block: bytes) -> dict:
-    own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source["record_id"]} {kind}')}>"
+    known_by = source["record_id"] or " ".join(map(_clean, (source["target_uri"], source["date"], source_digest)))
+    own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{known_by} {kind}')}>"
     headers = {
         "WARC-Type": kind,
         "WARC-Record-ID": own,
@@ -71,10 +120,9 @@ def derive(response: dict) -> list[dict]:
     page = response["payload"] or ""
     source_digest = response["payload_digest"] or digest(page.encode())
     text = _record("conversion", response, source_digest, "text/plain; charset=utf-8", plain_text(page).encode())
-    title = _TITLE.search(page)
     fields = {f"source-{k.lower()}": v for k, v in sorted((response["headers"] or {}).items())} | {
         "source-payload-digest": source_digest,
-        "title": html.unescape(title[1]) if title else "",
+        "title": page_title(page),
         "conversion": text["record_id"],
         "conversion-block-digest": text["block_digest"],
     }
@@ -87,7 +135,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     `responses` has record_id, target_uri, date, payload_digest, payload (text) and headers (a map
     of HTTP headers); any may be null. A null payload counts as empty and gives an empty text.
-    Record ids follow from the response's, so a repeated run or row gives the same ids.
+    Record ids follow from the response's, or from its target, date and digest if it has none, so a
+    repeated run or row gives the same ids.
     """
     columns = ["record_id", "target_uri", "date", "payload_digest", "payload"]
 

@@ -22,7 +22,7 @@ def test_ids_and_texts_equal_the_library(both):
     texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 30))) for _ in range(3000)] + [None, ""]
     ids = pa.concat_arrays([codec.encode(b) for b in row_blocks(pa.array(texts))]).to_pylist()
     assert ids == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [codec.decode(np.array(i, int)) for i in ids] == [t or "" for t in texts]
+    assert [bpe.decoder(bpe.default_file()).decode(np.array(i, int)) for i in ids] == [t or "" for t in texts]
 
 
 @pytest.mark.parametrize("unit", ["ab", "=", " ", "\n", "'", "aaaa", "　", "the"])
@@ -33,10 +33,20 @@ def test_small_windows_give_the_same_ids(both, unit):
     assert parts.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_long_texts_go_through_the_transducer(both, monkeypatch):
+    codec, library = both
+    rng, seen = random.Random(6), []
+    texts = [" ".join(rng.choices(PIECES, k=n)) for n in (9, 20_000, 3, 60_000)]
+    monkeypatch.setattr(codec, "stream", lambda data, whole=codec.stream: seen.append(len(data)) or whole(data))
+    ids = pa.concat_arrays([codec.encode(b) for b in row_blocks(pa.array(texts))]).to_pylist()
+    assert ids == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(seen) == sorted(len(t.encode()) for t in texts if len(t.encode()) > bpe.WINDOW)
+
+
 def test_incomplete_characters_become_replacement_characters(both):
     codec, library = both
     ids = library.encode("漢", add_special_tokens=False).ids[:-1] + library.encode("a").ids
-    assert codec.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
+    assert bpe.decoder(bpe.default_file()).decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_odd_documents_round_trip(odd_documents):

@@ -52,7 +52,7 @@ def test_odd_and_empty_documents(spark, odd_documents):
 def test_fingerprints_estimate_the_similarity(spark):
     docs = spark.createDataFrame(made_up_copies(), "doc_id long, text string")
     pairs = docs.selectExpr("doc_id", "text", "first_value(text) over (order by doc_id) base")
-    prints = minhash.add_fingerprints(pairs, {"text": "a", "base": "b"}).withColumn("near", minhash.likeness("a", "b")).collect()
+    prints = minhash.add_fingerprint(minhash.add_fingerprint(pairs, "text", "a"), "base", "b").withColumn("near", minhash.likeness("a", "b")).collect()
     texts = dict(made_up_copies())
     for r in prints:
         a, b = shingles(texts[r.doc_id]), shingles(texts[0])
@@ -100,3 +100,13 @@ def test_one_id_with_two_texts(spark):
     texts = {i: t for i, t in made_up_copies()[:1]}[0]
     docs = spark.createDataFrame([(5, texts), (5, "quite another text of more than five words"), (9, texts + " end")], "doc_id long, text string")
     assert sorted((r.doc_id, r.component_id) for r in ngram_join.near_duplicates(docs).collect()) == [(5, 5), (5, 5), (9, 5)]
+
+
+def test_fingerprints_of_odd_documents(odd_documents):
+    """Rows and other columns stay; texts without words, null ones too, share a fingerprint."""
+    found = minhash.add_fingerprint(odd_documents.withColumn("fingerprint", odd_documents.lang))
+    rows = found.collect()
+    assert found.columns == ["doc_id", "lang", "source", "n_chars", "score", "fingerprint"] and len(rows) == 9
+    prints = {r.doc_id: r.fingerprint for r in rows}
+    assert prints[1] == prints[2] and prints[3] == prints[4] != prints[5] and len(set(map(len, prints.values()))) == 1
+    assert minhash.add_fingerprint(odd_documents.limit(0)).count() == 0

@@ -1,6 +1,7 @@
 import gzip
 import glob
 import itertools
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def test_mixture_keeps_every_row(odd_documents):
     assert mixing.in_mixed_order(mixing.mix_sources(odd_documents.limit(0))).count() == 0
 
 
+def test_mixture_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], i, "x", i) for i in range(50)], "doc_id long, source string, _split long, of string, rank long")
+    mixed = mixing.mix_sources(docs, block_rows=2)
+    assert mixed.columns[:5] == docs.columns and sorted(mixed.select(*docs.columns).collect()) == sorted(docs.collect())
+
+
 def test_permutation_and_its_inverse():
     for size in (1, 2, 3, 1000, 4097):
         slots = token_shards.permute(np.arange(size), size, 5)
@@ -54,6 +61,28 @@ def test_sequences_fill_all_slots_and_reading_resumes(spark, odd_documents, scra
     assert [r.slot for r in token_shards.read_from(spark, f"{scratch}/shards", 150, 100).collect()] == list(range(150, len(back)))
 
 
+def test_text_of_broken_pages():
+    """Made-up pages with markup that is never closed, and texts that look like markup."""
+    pages = {
+        "<p>a<!-- b --> c<p": "a c<p",
+        "1 < 2 <b>and</b> 3 > 2": "1 < 2 and 3 > 2",
+        "<head><title>t</title><script>'</head>'</script></head>x<style>y": "xy",
+        "<head>never closed <p>text": "never closed\ntext",
+        "<script>a</script ><SCRIPT>b</SCRIPT>c<script>d": "cd",
+        "<!-- open <i>x</i> &lt;p&gt;": "x <p>",
+        "": "",
+    }
+    assert {page: warc.plain_text(page) for page in pages} == pages
+    assert warc.page_title("<TITLE a='b'>x &amp; y</title >") == "x & y" and warc.page_title("<title>x") == ""
+
+
+def test_time_grows_with_the_page_only():
+    for unit in ("<script ", "<!--", "<title ", "</script ", "<head>", "<", "<p>"):
+        page, start = unit * (4_000_000 // len(unit)), time.process_time()
+        warc.plain_text(page), warc.page_title(page)
+        assert time.process_time() - start < 20
+
+
 def test_derived_records_refer_to_their_response(spark, scratch):
     page = "<html><head><title>A &amp; b</title><style>p{}</style></head><body><p>One<br>two &lt;b&gt;</p><script>'</p>'</script></body></html>"
     rows = [("<urn:uuid:1>", "http://a.example", "2024-01-01T00:00:00Z", None, page, {"Content-Type": "text/html"}), (None,) * 6]
