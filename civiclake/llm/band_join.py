@@ -16,63 +16,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm import ngram_join
 from civiclake.llm.frames import lists, map_blocks
 from civiclake.llm.minhash import WORDS, band_keys, signature
-from civiclake.llm.ngram_join import _alike, _class, _parity, _row_sets, _sets_of
+from civiclake.llm.ngram_join import _alike, _class, _compare, _parity, _row_sets, components_of, links_between
 from civiclake.llm.textarrays import Block
 from civiclake.operators.materialize import materialize
 
 
-def _measure(block: Block, rows_per_band: int) -> list:
-    """Each text's class, set size, parity bits and band keys."""
-    sets = [*_row_sets(block, WORDS)]
-    keys = band_keys(np.array([signature(x) for x in sets]), rows_per_band)
-    rows = np.repeat(np.arange(len(sets)), keys.shape[1])
+def _measure(block: Block, rows_per_band: int, seen: set[int]) -> list:
+    """Each text's class, set size, parity bits and band keys; no keys for a set that the task has `seen`."""
+    sets, keys = [*_row_sets(block, WORDS)], []
+    classes = [_class(x) for x in sets]
+    for name, tokens in zip(classes, sets):
+        keys.append(np.zeros(0, np.uint64) if name in seen else band_keys(signature(tokens)[None], rows_per_band)[0])
+        seen.add(name)
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in keys])
     parity = pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))
-    return [pa.array([_class(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), parity, *lists(rows, len(sets), keys.ravel().view(np.int64))]
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """(src, dst, jaccard) for the pairs of classes that reach the threshold, by the keys of their first documents."""
-    pairs = materialize(_alike(materialize(pairs), texts, classes, percent))
-    involved = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
-    sets = materialize(_sets_of(docs, materialize(involved), key, text, WORDS))
-    both = pairs.join(sets.select(F.col("class").alias("a"), F.col("id").alias("src"), F.col("items").alias("x")), "a")
-    both = both.join(sets.select(F.col("class").alias("b"), F.col("id").alias("dst"), F.col("items").alias("y")), "b")
-    both = both.select("src", "dst", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    enough = (100 + percent) * F.col("shared") >= percent * F.col("sizes")
-    return materialize(both.where(enough).select("src", "dst", F.expr("shared / (sizes - shared)").alias("jaccard")))
+    return [pa.array(classes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()), parity, *lists(rows, len(sets), np.concatenate(keys).view(np.int64))]
 
 
 def _linked(docs: DataFrame, key: str, text: str, percent: int, rows_per_band: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Texts (id, class), classes with the group of each (class, id, component), and the verified links between classes."""
     known = docs.where(F.col(key).isNotNull())
-    measured = map_blocks(known, key, text, "class long, n long, parity array<long>, bands array<long>", partial(_measure, rows_per_band=rows_per_band))
+    measured = map_blocks(known, key, text, "class long, n long, parity array<long>, bands array<long>", partial(_measure, rows_per_band=rows_per_band, seen=set()))
     texts = materialize(measured.withColumnRenamed(key, "id").where("n > 0"))
     classes = materialize(texts.groupBy("class").agg(F.min("id").alias("id")))
 
-    index = texts.select("class", "bands").dropDuplicates(["class"]).select("class", F.explode("bands").alias("band"))
-    shared = index.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    index = materialize(index.join(shared, "band"))
+    index = texts.select("class", F.explode("bands").alias("band")).repartition("band")  # moved once for both uses
+    shared = index.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size")).where("low < high")
+    index = materialize(index.join(shared.select("band", "size"), "band"))
     met = index.groupBy("class").agg(F.sum("size").alias("met"))
     heads = index.join(met, "class").groupBy("band").agg(F.max(F.struct("met", "class"))["class"].alias("head"))
-    index = materialize(index.join(heads, "band").select("band", "class", "head"))
-
-    verified = lambda pairs: _verified(pairs.distinct(), texts, classes, docs, key, text, percent)
-    links = verified(index.where("class != head").select(F.col("class").alias("a"), F.col("head").alias("b")))
 
-    def grouped() -> DataFrame:
-        return classes.join(ngram_join.components_of(links), "id", "left").select("class", "id", F.coalesce("component", "id").alias("component"))
+    pairs = index.join(heads, "band").where("class != head").select(F.col("class").alias("a"), F.col("head").alias("b")).distinct()
+    links = _compare(materialize(_alike(materialize(pairs), texts, classes, percent)), classes, docs, key, text, WORDS, percent)
+    grouped = lambda: classes.join(components_of(links), "id", "left").select("class", "id", F.coalesce("component", "id").alias("component"))
 
-    placed = index.join(grouped().withColumnRenamed("id", "first"), "class")
+    placed = index.select("band", "class").join(grouped(), "class")
     mixed = materialize(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band"))
     apart = index.join(mixed, "band").select("class").distinct().join(classes, "class").select(F.col("id").alias(key))
     rest = materialize(docs.select(key, text).join(apart, key, "left_semi"))
-    _, _, found = ngram_join.links_between(rest, key, text, WORDS, percent)
-    found = found.join(classes.select(F.col("id").alias("src"), F.col("class").alias("a")), "src")
-    found = found.join(classes.select(F.col("id").alias("dst"), F.col("class").alias("b")), "dst")
-    links = links.union(verified(found.select("a", "b")))
+    links = links.union(links_between(rest, key, text, WORDS, percent)[2])
     return texts.select("id", "class"), grouped(), links
 
 

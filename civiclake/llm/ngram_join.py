@@ -143,7 +143,7 @@ def _alike(pairs: DataFrame, surveyed: DataFrame, classes: DataFrame, percent: i
 
 
 def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs of classes that pass the other orders' filters and reach the threshold, as keys (src, dst)."""
+    """The pairs of classes that pass the other orders' filters and reach the threshold, as keys with their similarity (src, dst, jaccard)."""
     involved = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
     sets = materialize(_sets_of(docs, materialize(involved), key, text, words))
     both = pairs.join(sets.select(F.col("class").alias("a"), F.col("id").alias("src"), F.col("items").alias("x")), "a")
@@ -151,9 +151,9 @@ def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, te
     first = {c: F.expr(f"cast(size({c}) - ({percent} * size({c}) + 99) div 100 + 1 as int)") for c in "xy"}
     forward = F.arrays_overlap(*(F.slice(c, 1, p) for c, p in first.items()))
     backward = F.arrays_overlap(*(F.slice(c, -p, p) for c, p in first.items()))
-    shared = F.size(F.array_intersect("x", "y"))
-    enough = (100 + percent) * shared >= percent * (F.size("x") + F.size("y"))
-    return materialize(both.where(forward & backward).where(enough).select("src", "dst"))
+    both = both.where(forward & backward).select("src", "dst", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    enough = (100 + percent) * F.col("shared") >= percent * F.col("sizes")
+    return materialize(both.where(enough).select("src", "dst", F.expr("shared / (sizes - shared)").alias("jaccard")))
 
 
 def components_of(links: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def components_of(links: DataFrame) -> DataFrame:
 
 
 def links_between(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Texts (id, class, n), classes with the smallest key of each (class, id), and links (src, dst) between such keys.
+    """Texts (id, class, n), classes with the smallest key of each (class, id), and links (src, dst, jaccard) between such keys.
 
     The links connect what is to be connected, not all pairs that reach the threshold.
     """
