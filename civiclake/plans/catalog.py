@@ -1,18 +1,23 @@
 """Query functions of (spark, base_dir).
 
 Each reads the input tables under ``base_dir`` (Parquet datasets named after the table)
-and returns the job's result as a lazy DataFrame. Jobs with side effects write under the
-session's workspace folder (see ``civiclake.session.workspace``).
+and returns the job's result. Jobs that build a layer also replace its catalog table
+(``bronze_notifications``, ``silver_notifications``, ...); files and tables lie under the session's
+workspace folder (see ``civiclake.session.workspace``).
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import citycodes, geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, quality, replay, store
-from civiclake.session import fresh_workspace
+from civiclake.plans import citycodes, corrections, datasets, geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, publish, quality, replay, store
+from civiclake.operators.materialize import materialize
+from civiclake.session import fresh_workspace, workspace
 from civiclake.sources import landed_csv
-from civiclake.sources.tables import read_table
+from civiclake.sources.files import write_files
+from civiclake.sources.tables import read_table, replace_table
 from civiclake.streaming import bronze as s_bronze
 from civiclake.streaming import counts as s_counts
 from civiclake.streaming import silver as s_silver
@@ -75,15 +80,45 @@ def resolve_city_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_silver_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return _silver(spark, base)
+    return replace_table(_silver(spark, base), "silver_notifications")
 
 
 def build_gold_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return _gold(spark, base)
+    return replace_table(_gold(spark, base), "gold_notifications")
 
 
 def quarantine_rejected_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return notifications.rejected_from_annotated(_annotated(spark, base), _t(spark, base, "notices").columns)
+    rejected = notifications.rejected_from_annotated(_annotated(spark, base), _t(spark, base, "notices").columns)
+    return replace_table(rejected, "silver_quarantine")
+
+
+def remove_republished_notifications(spark: SparkSession, base: str) -> DataFrame:
+    return replace_table(corrections.without_republished(_t(spark, base, "notices")), "unrepeated_notifications")
+
+
+def assign_home_state_cities(spark: SparkSession, base: str) -> DataFrame:
+    home = corrections.home_state_cities(_matches(spark, base), _t(spark, base, "city_population"))
+    return corrections.with_home_state_cities(_silver(spark, base), home)
+
+
+# --- publishing -------------------------------------------------------------------------
+
+def publish_notification_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Each run writes its pages to a new folder and then names it as the current one."""
+    root = workspace(spark, "pages")
+    pages = materialize(publish.numbered_pages(_gold(spark, base)))
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    publish.write_pages(pages, f"{root}/{run}")
+    landing.write_pointer(spark, root, {"run": run, "pages": f"{root}/{run}"})
+    return pages
+
+
+def release_anonymous_notifications(spark: SparkSession, base: str) -> DataFrame:
+    """The release replaces the last one only after its groups were checked; a report counts the rows of each level."""
+    levels = materialize(publish.release_levels(_gold(spark, base)))
+    release = publish.check_release(materialize(publish.anonymous_release(levels)))
+    replace_table(publish.release_report(levels), "release_report")
+    return replace_table(release, "released_notifications")
 
 
 def notification_validation_report(spark: SparkSession, base: str) -> DataFrame:
@@ -229,7 +264,11 @@ def monthly_count_outliers(spark: SparkSession, base: str) -> DataFrame:
 # --- geography ------------------------------------------------------------------------
 
 def build_municipality_coordinates(spark: SparkSession, base: str) -> DataFrame:
-    return _coords(spark, base)
+    """The stored table stays as it is when the state's list can't be read."""
+    if not geo.has_municipality_list(_t(spark, base, "municipality_lists")):
+        return _coords(spark, base)
+    replace_table(coordinate_rejects(spark, base), "coordinate_rejects")
+    return replace_table(_coords(spark, base), "municipality_coordinates")
 
 
 def notifications_with_coordinates(spark: SparkSession, base: str) -> DataFrame:
@@ -267,7 +306,9 @@ def _receipts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_landing_state(spark: SparkSession, base: str) -> DataFrame:
-    return portal.upsert_landing_state(_t(spark, base, "landing_state"), _receipts(spark, base))
+    new_state = materialize(portal.upsert_landing_state(_t(spark, base, "landing_state"), _receipts(spark, base)))
+    replace_table(new_state.select(*landing.STATE_COLUMNS), "landing_state")
+    return new_state
 
 
 def landing_file_names(spark: SparkSession, base: str) -> DataFrame:
@@ -309,7 +350,25 @@ def manifest_change_log(spark: SparkSession, base: str) -> DataFrame:
 # --- landed files and bronze ------------------------------------------------------------
 
 def load_bronze_notifications(spark: SparkSession, base: str) -> DataFrame:
-    return landed_csv.load_bronze_notifications(_t(spark, base, "raw_files"))
+    rows, quarantined = landed_csv.parse_notification_files(_t(spark, base, "raw_files"))
+    replace_table(quarantined, "bronze_quarantine")
+    return replace_table(rows, "bronze_notifications")
+
+
+def repair_landed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every repaired file to a landing folder, under its own path."""
+    written = write_files(datasets.repaired_files(_t(spark, base, "raw_files")), workspace(spark, "repaired"))
+    return written.select("path", "was_gzip", "encoding", "changed", "size_bytes", "content_md5")
+
+
+def infer_landed_schemas(spark: SparkSession, base: str) -> DataFrame:
+    return datasets.infer_schemas(materialize(datasets.repaired_files(_t(spark, base, "raw_files"))))
+
+
+def build_contracts_table(spark: SparkSession, base: str) -> DataFrame:
+    lines = materialize(datasets.contract_lines(datasets.repaired_files(_t(spark, base, "raw_files"))))
+    replace_table(datasets.unreadable_contract_lines(lines), "contracts_quarantine")
+    return replace_table(datasets.contracts(lines), "contracts")
 
 
 def raw_header_report(spark: SparkSession, base: str) -> DataFrame:

@@ -22,12 +22,18 @@ COORDINATES_SCHEMA = StructType(
 EARTH_RADIUS_KM = 6371.0088
 
 
+def has_municipality_list(municipality_lists: DataFrame, state: str = V.HOME_STATE) -> bool:
+    """Whether the state's list was fetched and can be read."""
+    return not municipality_lists.where((F.col("state_code") == state) & (F.col("status") == 200) & is_json_array(F.col("body"))).isEmpty()
+
+
 def requested_municipalities(municipality_lists: DataFrame, state: str = V.HOME_STATE) -> DataFrame:
     """Municipality ids of the state's list reply: (municipality_id); empty when the reply
     failed or is not a JSON array."""
     st = municipality_lists.where((F.col("state_code") == state) & (F.col("status") == 200) & is_json_array(F.col("body")))
-    items = st.select(F.explode(F.from_json("body", "array<struct<id: string>>")).alias("m"))
-    return items.select(F.col("m.id").try_cast("bigint").alias("municipality_id"))
+    items = st.select(F.explode(F.from_json("body", "array<string>")).alias("m"))  # an odd element leaves the others readable
+    ids = items.select(F.get_json_object("m", "$.id").try_cast("bigint").alias("municipality_id"))
+    return ids.where("municipality_id is not null")
 
 
 def station_outcomes(municipality_lists: DataFrame, station_replies: DataFrame, state: str = V.HOME_STATE) -> DataFrame:

@@ -22,7 +22,7 @@ def rate_per_100k_by_city_year(silver: DataFrame) -> DataFrame:
     g = _with_year(silver).groupBy("cod_ibge_cidade", "year").agg(
         F.count(F.lit(1)).alias("notifications"), F.max("populacao_estimada").alias("population")
     )
-    return g.withColumn("rate_per_100k", F.col("notifications") * F.lit(100000.0) / F.col("population"))
+    return g.withColumn("rate_per_100k", F.try_divide(F.col("notifications") * F.lit(100000.0), F.col("population")))
 
 
 def counts_by_age_band_year(gold: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ files that were there before. A run is then published by writing a pointer file
 with the run time, and readers follow the newest pointer, so a run that stops before
 publishing leaves the previous store and state in force, and running again from them
 gives the same files and state. Nothing is ever deleted.
+
+The same files also lie one by one at ``<root>/landed/dataset/file_name``, for tools that read a
+folder. Each is replaced as a whole, so a reader finds the old or the new file, never a part.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.materialize import materialize
 from civiclake.plans import portal
+from civiclake.sources.files import write_files
 
 STATE_COLUMNS = ["dataset", "url", "last_modified"]
 STORE_COLUMNS = ["path", "dataset", "file_name", "modified_at", "size_bytes", "content"]
@@ -110,6 +114,7 @@ def run_landing(
     if published is None:
         files = files.unionByName(initial_store.select(*STORE_COLUMNS).join(new_paths, "path", "left_anti"))
     files.withColumn("batch", F.lit(batch)).write.parquet(f"{root}/files/{batch}")
+    write_files(spark.read.parquet(f"{root}/files/{batch}").select("path", "content"), f"{root}/landed")
     store_path = f"{root}/store/{run_id}"
     kept = store.join(new_paths, "path", "left_anti").select("path", "batch")
     kept.unionByName(new_paths.withColumn("batch", F.lit(batch))).write.mode("overwrite").parquet(store_path)

@@ -11,14 +11,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake import __version__
 from civiclake.session import workspace
 from civiclake.sources.tables import path_exists
 
 
+@lru_cache(1)
+def code_fingerprint() -> str:
+    """Hash of the package's code: a layer built by other rules is built again."""
+    files = sorted(Path(__file__).parents[1].rglob("*.py"))
+    return hashlib.sha256(b"".join(f.read_bytes() for f in files)).hexdigest()[:12]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of (path, size, modification time) of every file under ``paths``."""
     jvm = spark.sparkContext._jvm
@@ -37,9 +45,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
     """The layer ``name`` for the current state of ``inputs``, built on first use.
 
-    The folder also carries the package version, so a new release rebuilds its layers.
+    The folder also carries a hash of the package's code, so changed rules rebuild their layers.
     """
-    path = workspace(spark, "layers", name, f"v{__version__}-{input_fingerprint(spark, inputs)}")
+    path = workspace(spark, "layers", name, f"{code_fingerprint()}-{input_fingerprint(spark, inputs)}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 import sys
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from civiclake.operators.materialize import materialize
 
 # Landed notification files: plain or gzip CSV.
 CSV_FILES = "*.{csv,csv.gz}"
@@ -35,9 +40,7 @@ def csv_scan_inferred(spark: SparkSession, folder: str, sep: str = ";", glob: st
 def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """A landing folder as a table of whole files (path, dataset, file_name, modified_at,
     size_bytes, content), the shape the bronze parser reads. Files are taken two levels
-    deep (dataset/file_name)."""
-    from pyspark.sql import functions as F
-
+    deep (dataset/file_name); Spark doesn't list empty ones."""
     df = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     rel = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
     return df.select(
@@ -50,35 +53,50 @@ def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_payloads(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            target_dir = os.path.join(folder, r.dataset)
-            os.makedirs(target_dir, exist_ok=True)
-            target = os.path.join(target_dir, r.landing_name)
-            tmp = os.path.join(target_dir, f".{r.landing_name}.{uuid.uuid4().hex}.part")
-            data = bytes(r.content)
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, target)
-            out.append((r.url, f"{r.dataset}/{r.landing_name}", len(data), hashlib.md5(data).hexdigest()))
-        yield pd.DataFrame(out, columns=["url", "path", "size_bytes", "content_md5"])
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Writes each row's bytes under a temporary name, then renames the file into place."""
+    store, root = fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    for batch in batches:
+        sizes, digests = [], []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            parent, _, name = path.rpartition("/")
+            data = content.as_py()
+            if data is None or name in ("", ".", "..") or ".." in parent.split("/"):
+                sizes.append(None)
+                digests.append(None)
+                continue
+            staged = f"{root}/{parent}/.{uuid.uuid4().hex}.part"
+            store.create_dir(f"{root}/{parent}", recursive=True)
+            with store.open_output_stream(staged) as out:
+                out.write(data)
+            store.move(staged, f"{root}/{path}")
+            sizes.append(len(data))
+            digests.append(hashlib.md5(data).hexdigest())
+        rest = batch.drop_columns(["content"])
+        yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(sizes, pa.int64()), pa.array(digests, pa.string())], names=[*rest.schema.names, "size_bytes", "content_md5"])
 
 
 # Ship this module's code with the task functions, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` to ``folder/path``, replacing an older file.
+
+    Readers never see a partial file. ``folder`` is a path or URI of storage that every executor
+    reaches. Returns the other columns with the ``size_bytes`` and ``content_md5`` of what was
+    written, NULL for rows without content or with a path that names no file inside the folder.
+    """
+    rest = files.drop("content", "size_bytes", "content_md5")
+    rows = files.select(*rest.columns, "content")
+    schema = StructType([*rest.schema, StructField("size_bytes", LongType()), StructField("content_md5", StringType())])
+    return materialize(rows.mapInArrow(lambda batches: _write_files(batches, folder), schema))
+
+
 def land_files(payloads: DataFrame, folder: str) -> DataFrame:
-    """Write each payload to ``folder/dataset/landing_name``, replacing an older file.
+    """Write each payload (url, dataset, landing_name, content) to ``folder/dataset/landing_name``.
 
-    Input columns: url, dataset, landing_name, content. Each file is written to a temporary
-    name and renamed, so readers never see a partial file; when several rows share a path
-    the caller keeps one (see the landing run). ``folder`` must be storage every executor
-    mounts. Returns (url, path, size_bytes, content_md5).
+    When several rows share a path the caller keeps one (see the landing run).
+    Returns (url, path, size_bytes, content_md5).
     """
-    rows = payloads.select("url", "dataset", "landing_name", "content").repartition("dataset", "landing_name")
-    return rows.mapInPandas(
-        lambda it: _write_payloads(it, folder), "url string, path string, size_bytes long, content_md5 string"
-    )
+    return write_files(payloads.select("url", F.concat_ws("/", "dataset", "landing_name").alias("path"), "content"), folder)

@@ -33,8 +33,9 @@ def decoded_text(content: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^﻿", "")
 
 
-def _lines(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda ln: F.regexp_replace(ln, "\r$", ""))
+def lines_of(text: Column) -> Column:
+    """Lines without their ends; one carriage return before a line feed belongs to the end."""
+    return F.transform(F.split(text, "\n"), lambda ln: F.regexp_replace(ln, r"\r\z", ""))
 
 
 def fields_of(line: Column) -> Column:
@@ -50,7 +51,7 @@ def fields_of(line: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """First line split on ';' (NULL for empty text)."""
-    first = F.element_at(_lines(text), 1)
+    first = F.element_at(lines_of(text), 1)
     return F.when(F.length(text) > 0, F.split(first, ";"))
 
 
@@ -80,7 +81,7 @@ def parse_notification_files(raw_files: DataFrame) -> tuple[DataFrame, DataFrame
         "file_name",
         F.when(F.col("header").isNull(), "empty_file").otherwise("no_notification_header").alias("reason"),
     )
-    data = F.filter(_lines(F.col("text")), lambda line, i: (i > 0) & (F.length(line) > 0))
+    data = F.filter(lines_of(F.col("text")), lambda line, i: (i > 0) & (F.length(line) > 0))
     lines = good.select("dataset", "file_name", "header", F.posexplode(data).alias("pos", "line"))
     lines = lines.withColumn("fields", fields_of(F.col("line")))
     cols = [

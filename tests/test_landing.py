@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from civiclake import vocabulary as V
 from civiclake.plans import landing, layers, replay
+from civiclake.sources.files import list_landed_files
 from civiclake.sources.tables import path_exists
 
 T0 = datetime.datetime(2024, 1, 1)
@@ -43,6 +44,7 @@ def test_rerun_fetches_only_failures_and_keeps_old_files(spark, scratch):
     assert first["http://p/d/a.csv.gz"].landed and not first["http://p/d/b.csv"].landed
     files = {r.path: bytes(r.content) for r in landing.published_store(spark, root).collect()}
     assert files == {"d/a.csv": b"A;B\n1;2\n", "d/b.csv": b"old"}
+    assert {r.path: bytes(r.content) for r in list_landed_files(spark, f"{root}/landed").collect()} == files
     second = {r.url: r.reason for r in landing.run_landing(spark, root, manifests, fetches, store, state).collect()}
     assert second == {"http://p/d/b.csv": "new"}
     st = {r.url: r.last_modified for r in landing.published_state(spark, root).collect()}

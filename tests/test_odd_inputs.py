@@ -67,3 +67,17 @@ def test_city_codes_are_named_and_counted(spark):
     population = spark.createDataFrame(people, "ord long, city string, year string, city_ibge_code long, estimated_population long, state_code string")
     found = {r.city_code: tuple(r)[1:] for r in citycodes.resolve_city_codes(notices, population).collect()}
     assert found == {"310620": (3106200, "First", "MG", 3, 2), "999999": (None, None, None, 1, 0)}
+
+
+def test_odd_elements_of_a_municipality_list_leave_their_neighbours(spark):
+    from civiclake.plans.geo import requested_municipalities
+
+    lists = spark.createDataFrame([("MG", 200, '[{"id": 31}, "odd", null, 5, {"nome": "x"}, {"id": 32}]')], "state_code string, status int, body string")
+    assert [r.municipality_id for r in requested_municipalities(lists).collect()] == [31, 32]
+
+
+def test_one_carriage_return_ends_a_line(spark):
+    from civiclake.sources.landed_csv import lines_of
+
+    rows = spark.createDataFrame([("a\r\nb\r\r\n\r\r\nc",)], "text string").select(lines_of(F.col("text")).alias("lines"))
+    assert rows.first().lines == ["a", "b\r", "\r", "c"]
