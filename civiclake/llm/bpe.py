@@ -21,7 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from civiclake.llm.frames import map_blocks
+from civiclake.llm.frames import map_blocks, one_by_one
 from civiclake.llm.textarrays import Block, span_hashes
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, blanks.
@@ -171,18 +171,30 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str |
     """(key, ids) for every document; null and empty texts have no ids.
 
     `path` is a tokenizers file that every worker can open. Special tokens written in a text
-    count as such, as that library does.
+    count as such, as that library does. Repeated rows give repeated results; other columns are
+    left behind.
     """
     path = path or default_file()
     return map_blocks(docs, key, text, "ids array<int>", lambda block: [codec(path).encode(block)])
 
 
+def round_trip(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
+    """(key, ids, decoded): as `encode`, with the text that the ids stand for, made where they were."""
+    path = path or default_file()
+
+    def both(block: Block) -> list:
+        ids = codec(path).encode(block)
+        return [ids, pa.array((decoder(path).decode(x.values.to_numpy()) for x in ids), pa.string())]
+
+    return map_blocks(docs, key, text, "ids array<int>, decoded string", both)
+
+
 def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Adds `decoded`, the text of the column `ids` (null: empty), to the other columns."""
     path, rest = path or default_file(), [c for c in rows.columns if c not in ("ids", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = part.column(len(rest))

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; what each took is given back before the next, as Python workers outlive their stage."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_blocks(docs: DataFrame, key: str, text: str, schema: str, measure: Callable, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of `docs`: the key, then the columns that `measure` returns for each block of texts.
 
@@ -21,7 +29,7 @@ def map_blocks(docs: DataFrame, key: str, text: str, schema: str, measure: Calla
     from civiclake.llm.textarrays import row_blocks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             for block in row_blocks(batch.column(1)):
                 keys, *rest = (batch.column(i).slice(block.first, block.last - block.first) for i in (0, *range(2, len(more) + 2)))
                 columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(block, *rest)]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.llm.frames import one_by_one
 from civiclake.llm.textarrays import LOWER, Block, row_blocks, rows_of, segments, windows
 
 PERMUTATIONS, WORDS = 128, 5
@@ -76,7 +77,7 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     rest = [c for c in docs.columns if c not in (text, name)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):  # few texts at a time
+        for batch in (whole.slice(at, 500) for whole in one_by_one(batches) for at in range(0, whole.num_rows, 500)):  # few texts at a time
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fingerprints(batch.columns[-1]), pa.string())], names=[*rest, name])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.llm.frames import lists, map_blocks
+from civiclake.llm.frames import lists, map_blocks, one_by_one
 from civiclake.llm.minhash import shingle_rows
 from civiclake.llm.textarrays import Block, mix, row_blocks
 from civiclake.operators.components import connected_components
@@ -57,7 +57,7 @@ def _survey(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
     """A row with class, size and parity bits for each text, then the task's token counts in slices."""
     counts, names = np.zeros(1 << BITS, np.uint32), ["id", "class", "n", "parity", "slice", "counts"]
     kind = None
-    for batch in batches:
+    for batch in one_by_one(batches):
         kind = batch.column(0).type
         for block in row_blocks(batch.column(1)):
             size, sets = block.last - block.first, [*_row_sets(block, words)]

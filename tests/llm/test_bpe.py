@@ -53,3 +53,4 @@ def test_odd_documents_round_trip(odd_documents):
     rows = bpe.decode(bpe.encode(odd_documents)).collect()
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
     assert len(rows) == 9 and all(r.decoded == texts[r.doc_id] for r in rows)
+    assert sorted((r.doc_id, r.ids, r.decoded) for r in bpe.round_trip(odd_documents).collect()) == sorted((r.doc_id, r.ids, r.decoded) for r in rows)
