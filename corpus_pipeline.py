@@ -49,7 +49,7 @@ def stored_position() -> Column:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids, and whether they decode to the very text; sort by `position` to read them in the order of the stored `docs`."""
-    both = bpe.decode(bpe.encode(whole(docs.withColumn("position", stored_position())), "row"))
+    both = bpe.round_trip(whole(docs.withColumn("position", stored_position())), "row")
     exact = F.col("decoded") == F.coalesce("row.text", F.lit(""))
     return both.select("row.doc_id", "row.lang", "row.source", F.size("ids").alias("n_tokens"), exact.alias("exact"), "ids", "row.position")
 
