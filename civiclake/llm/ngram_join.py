@@ -61,7 +61,8 @@ def _survey(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         kind = batch.column(0).type
         for block in row_blocks(batch.column(1)):
             size, sets = block.last - block.first, [*_row_sets(block, words)]
-            counts += np.bincount((np.concatenate(sets) & _MASK).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+            buckets, found = np.unique(np.concatenate(sets) & _MASK, return_counts=True)
+            counts[buckets] += found.astype(np.uint32)
             parity = pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))
             columns = [pa.array([_class(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), parity, pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, size), *columns], names=names)
