@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,8 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", rows_per_
     logits = np.concatenate([samples.dense(held[i : i + 64]) @ embeddings @ weights + bias for i in range(0, len(held), 64)])
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), label[held]] + 1e-9).mean()
     temperature = float(min(2.0 ** np.arange(-3, 4, 0.25), key=loss))
+    del rows, samples
+    pa.default_memory_pool().release_unused()
     return Model(names.tolist(), embeddings, weights, bias, temperature)
 
 

@@ -131,6 +131,8 @@ def train(docs: DataFrame, label: str = "quality", text: str = "text", metadata:
             values -= 0.1 * slope / np.sqrt(slow)
         slow_b += error.sum() ** 2
         bias -= 0.1 * error.sum() / np.sqrt(slow_b)
+    del table, samples
+    pa.default_memory_pool().release_unused()
     return Model(float(bias), weights, factors)
 
 
