@@ -3,7 +3,8 @@
 ``DataFrame.checkpoint()`` runs the plan once to fill the RDD and again to write the
 checkpoint files. Writing Parquet into the checkpoint folder and reading it back computes
 the plan once, keeps column statistics for the optimizer, and survives the loss of any
-executor, since the files live in shared storage.
+executor, since the files live in shared storage. Zstandard takes far less of that storage than
+the default for token ids and texts.
 """
 
 from __future__ import annotations
@@ -20,5 +21,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and return it read back."""
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "civiclake-materialized", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
