@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import bpe, language, mixing, ngram_join, quality, repetition, sharding, token_shards, url_filter, vector_codes
 from civiclake.operators.materialize import materialize
+from civiclake.session import fresh_workspace
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,8 +50,9 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return token_shards.training_order(_documents(spark, sf_dir))
+    """All documents as token sequences in training order, written to shards and read back from their places there."""
+    folder = fresh_workspace(spark, "training_order")
+    return token_shards.read_tokens(token_shards.write_shards(token_shards.training_order(_documents(spark, sf_dir)), folder), folder)
 
 
 def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,16 +7,21 @@ number from its slot.
 
 from __future__ import annotations
 
-from itertools import accumulate
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from civiclake.llm.bpe import codec, default_file
-from civiclake.llm.frames import map_blocks
+from civiclake.llm.frames import map_blocks, one_by_one
 from civiclake.llm.textarrays import mix
 from civiclake.operators.materialize import materialize
 
@@ -66,8 +71,8 @@ def training_order(docs: DataFrame, length: int = 512, rows_per_shard: int = 819
 
     Every document gives its tokens and one end token, so null and empty texts give one sequence
     too. Slots run from 0 without gaps; each shard holds `rows_per_shard` of them, the last one
-    the rest. Partitions hold ranges of slots, sorted. The tokens are first written to the
-    checkpoint folder, since their number must be known before any sequence gets its slot.
+    the rest. Partitions hold ranges of whole shards, sorted by slot. The tokens are first written to
+    the checkpoint folder, since their number must be known before any sequence gets its slot.
     """
     path = path or default_file()
     found = map_blocks(docs, key, text, "_all array<binary>, _total long", lambda block: _sequences(codec(path).encode(block), length, end))
@@ -92,14 +97,72 @@ def training_order(docs: DataFrame, length: int = 512, rows_per_shard: int = 819
         F.least(F.lit(length), F.col("_total") - F.col("piece") * length).cast("int").alias("n_tokens"),
         "tokens",
     )
-    return placed.repartitionByRange("slot").sortWithinPartitions("slot")
+    return placed.repartitionByRange("shard").sortWithinPartitions("slot")
 
 
-def write_shards(sequences: DataFrame, path: str) -> None:
-    """Writes one folder for each shard, its sequences in the order of their slots."""
-    sequences.write.partitionBy("shard").parquet(path)
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
 
 
-def read_from(spark: SparkSession, path: str, slot: int, rows_per_shard: int = 8192) -> DataFrame:
-    """The written sequences from a slot on; earlier shards aren't opened."""
-    return spark.read.parquet(path).where((F.col("shard") >= slot // rows_per_shard) & (F.col("slot") >= slot)).orderBy("slot")
+def _file(root: str, shard: int) -> str:
+    return f"{root}/{shard:010d}.tokens"
+
+
+def _runs(shards: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, last + 1) of each run of rows in one shard."""
+    return pairwise([0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]) if len(shards) else iter(())
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    store, root = _store(folder)
+    store.create_dir(root, recursive=True)
+    current, staged, out = None, "", None
+    for batch in one_by_one(batches):
+        shards = batch.column("shard").to_numpy()
+        for first, end in _runs(shards):
+            if shards[first] != current:
+                if out:
+                    out.close()
+                    store.move(staged, _file(root, current))
+                current, staged = shards[first], f"{root}/.{uuid.uuid4().hex}.part"
+                out = store.open_output_stream(staged)
+            out.write(b"".join(batch.column("tokens").slice(first, end - first).to_pylist()))
+        yield batch.drop_columns(["tokens"])
+    if out:
+        out.close()
+        store.move(staged, _file(root, current))
+
+
+def _read(batches: Iterator[pa.RecordBatch], folder: str, stride: int) -> Iterator[pa.RecordBatch]:
+    store, root = _store(folder)
+    for batch in one_by_one(batches):
+        shards, offsets, tokens = batch.column("shard").to_numpy(), batch.column("offset").to_numpy(), []
+        for first, end in _runs(shards):
+            places = offsets[first:end]
+            start = int(places.min())
+            with store.open_input_file(_file(root, shards[first])) as file:
+                data = file.read_at(int(places.max()) + stride - start, start)
+            tokens += [data[i : i + stride] for i in (places - start).tolist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.binary())], names=[*batch.schema.names, "tokens"])
+
+
+def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
+    """Writes the sequences of `training_order` to one file for each shard; returns their other columns.
+
+    A file holds nothing but its sequences' tokens, one after another, so a sequence lies at its
+    `offset`. It gets its name only when it is complete, and a task that runs again writes the
+    same file. `folder` is storage that all executors reach. No sequences give no files.
+    """
+    index = StructType([f for f in sequences.schema if f.name != "tokens"])
+    return materialize(sequences.mapInArrow(lambda batches: _write(batches, folder), index))
+
+
+def read_tokens(index: DataFrame, folder: str, length: int = 512, end: int = 50256) -> DataFrame:
+    """Adds the tokens that the files hold at each row's place.
+
+    `index` is what `write_shards` returned, or any part of it: to resume after a slot, keep the
+    later ones, and earlier shards aren't opened. Rows in the order of their slots are read
+    sequentially. `length` and `end` are those of `training_order`.
+    """
+    stride = length * (2 if end < 1 << 16 else 4)
+    return index.mapInArrow(lambda batches: _read(batches, folder, stride), StructType([*index.schema, StructField("tokens", BinaryType())]))

@@ -2,11 +2,14 @@ import gzip
 import glob
 import itertools
 import time
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from civiclake.llm import mixing, sharding, token_shards, warc
+from civiclake.llm.bpe import default_file
 
 
 def test_hilbert_neighbours_touch(spark):
@@ -52,13 +55,32 @@ def test_permutation_and_its_inverse():
         assert (token_shards.permute(slots, size, 5, back=True) == np.arange(size)).all()
 
 
-def test_sequences_fill_all_slots_and_reading_resumes(spark, odd_documents, scratch):
+def test_sequences_lie_at_their_places_and_reading_resumes(spark, odd_documents, scratch):
     rows = token_shards.training_order(odd_documents, length=64, rows_per_shard=100)
-    token_shards.write_shards(rows, f"{scratch}/shards")
-    back = token_shards.read_from(spark, f"{scratch}/shards", 0, 100).collect()
+    index = token_shards.write_shards(rows, f"{scratch}/shards")
+    back = token_shards.read_tokens(index, f"{scratch}/shards", 64).orderBy("slot").collect()
     assert [r.slot for r in back] == list(range(len(back)))
-    assert all(len(r.tokens) == 128 and r.offset == r.slot % 100 * 128 for r in back)
-    assert [r.slot for r in token_shards.read_from(spark, f"{scratch}/shards", 150, 100).collect()] == list(range(150, len(back)))
+    assert all(r.offset == r.slot % 100 * 128 for r in back)
+    assert sorted(map(tuple, back)) == sorted(map(tuple, rows.collect()))
+    files = sorted(Path(f"{scratch}/shards").glob("*.tokens"))
+    assert b"".join(f.read_bytes() for f in files) == b"".join(r.tokens for r in back)
+    later = token_shards.read_tokens(index.where("slot >= 150"), f"{scratch}/shards", 64).orderBy("slot").collect()
+    assert later == back[150:]
+
+
+def test_tokens_of_each_document_decode_to_its_text(odd_documents):
+    """The ids of a document's sequences, in the order of their pieces, are its text and one end token."""
+    coder = Tokenizer.from_file(default_file())
+    pieces = {}
+    for r in token_shards.training_order(odd_documents.dropDuplicates(["doc_id"]), length=16).orderBy("doc_id", "piece").collect():
+        pieces.setdefault(r.doc_id, []).extend(np.frombuffer(r.tokens, "<u2")[: r.n_tokens].tolist())
+    for doc in odd_documents.dropDuplicates(["doc_id"]).collect():
+        assert pieces[doc.doc_id] == [*coder.encode(doc.text or "", add_special_tokens=False).ids, 50256]
+
+
+def test_no_documents_give_no_shards(odd_documents, scratch):
+    index = token_shards.write_shards(token_shards.training_order(odd_documents.limit(0)), f"{scratch}/none")
+    assert token_shards.read_tokens(index, f"{scratch}/none").count() == 0
 
 
 def test_text_of_broken_pages():
