@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import citycodes, corrections, datasets, geo, indicators, landing, layers, matcher, models, names, notifications, population, portal, publish, quality, replay, store
+from civiclake.plans import citycodes, corrections, dataset_tables, datasets, geo, indicators, lake, landing, layers, matcher, models, names, notifications, population, portal, publish, quality, replay, store
 from civiclake.operators.materialize import materialize
 from civiclake.session import fresh_workspace, workspace
 from civiclake.sources import landed_csv
@@ -279,6 +279,11 @@ def grid_density_map(spark: SparkSession, base: str) -> DataFrame:
     return geo.grid_density_map(geo.notifications_with_coordinates(_silver(spark, base), _coords(spark, base)))
 
 
+def rates_by_microregion(spark: SparkSession, base: str) -> DataFrame:
+    members = geo.microregion_members(_t(spark, base, "municipality_lists"))
+    return indicators.rates_by_microregion(members, impute_missing_population(spark, base), assign_home_state_cities(spark, base))
+
+
 def nearest_municipalities(spark: SparkSession, base: str) -> DataFrame:
     return geo.nearest_municipalities(_coords(spark, base))
 
@@ -350,9 +355,7 @@ def manifest_change_log(spark: SparkSession, base: str) -> DataFrame:
 # --- landed files and bronze ------------------------------------------------------------
 
 def load_bronze_notifications(spark: SparkSession, base: str) -> DataFrame:
-    rows, quarantined = landed_csv.parse_notification_files(_t(spark, base, "raw_files"))
-    replace_table(quarantined, "bronze_quarantine")
-    return replace_table(rows, "bronze_notifications")
+    return lake.load_bronze(_t(spark, base, "raw_files"))[0]
 
 
 def repair_landed_files(spark: SparkSession, base: str) -> DataFrame:
@@ -365,10 +368,16 @@ def infer_landed_schemas(spark: SparkSession, base: str) -> DataFrame:
     return datasets.infer_schemas(materialize(datasets.repaired_files(_t(spark, base, "raw_files"))))
 
 
+def load_dataset_tables(spark: SparkSession, base: str) -> DataFrame:
+    return dataset_tables.load_dataset_tables(datasets.repaired_files(_t(spark, base, "raw_files")))
+
+
 def build_contracts_table(spark: SparkSession, base: str) -> DataFrame:
-    lines = materialize(datasets.contract_lines(datasets.repaired_files(_t(spark, base, "raw_files"))))
-    replace_table(datasets.unreadable_contract_lines(lines), "contracts_quarantine")
-    return replace_table(datasets.contracts(lines), "contracts")
+    return lake.load_contracts(materialize(datasets.contract_lines(datasets.repaired_files(_t(spark, base, "raw_files")))))
+
+
+def contract_spending_by_agency(spark: SparkSession, base: str) -> DataFrame:
+    return datasets.spending_by_agency(build_contracts_table(spark, base))
 
 
 def raw_header_report(spark: SparkSession, base: str) -> DataFrame:
@@ -385,6 +394,11 @@ def land_changed_resources(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def start_new_lake(spark: SparkSession, base: str) -> DataFrame:
+    """Starts in a new folder, as if no run had been before."""
+    return lake.start_lake(spark, fresh_workspace(spark, "lake"), _t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"))
+
+
 def refresh_notification_layers(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_workspace(spark, "refresh")
     return layers.refresh_layers(

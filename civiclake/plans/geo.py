@@ -36,6 +36,21 @@ def requested_municipalities(municipality_lists: DataFrame, state: str = V.HOME_
     return ids.where("municipality_id is not null")
 
 
+def microregion_members(municipality_lists: DataFrame, state: str = V.HOME_STATE) -> DataFrame:
+    """(city_ibge_code, microregion, name) for the state's municipalities; the name is that of the microregion's first one."""
+    lists = municipality_lists.where((F.col("state_code") == state) & (F.col("status") == 200) & is_json_array(F.col("body")))
+    listed = lists.select(F.posexplode(F.from_json("body", "array<string>")).alias("pos", "m")).select(
+        "pos",
+        F.get_json_object("m", "$.id").try_cast("bigint").alias("city_ibge_code"),
+        F.get_json_object("m", "$.microrregiao.id").try_cast("bigint").alias("microregion"),
+        F.get_json_object("m", "$.microrregiao.nome").alias("name"),
+    )
+    listed = listed.where("city_ibge_code is not null and microregion is not null")
+    members = listed.groupBy("city_ibge_code").agg(F.min(F.struct("pos", "microregion", "name")).alias("m")).select("city_ibge_code", "m.*")
+    names = members.groupBy("microregion").agg(F.min(F.struct("pos", "name"))["name"].alias("name"))
+    return members.select("city_ibge_code", "microregion").join(names, "microregion")
+
+
 def station_outcomes(municipality_lists: DataFrame, station_replies: DataFrame, state: str = V.HOME_STATE) -> DataFrame:
     """Each requested municipality with its reply's first station, or the reason it is rejected.
 

@@ -202,3 +202,21 @@ def monthly_count_outliers(monthly: DataFrame, min_months: int = 12, z_limit: in
     sd = F.sqrt(F.col("spread").cast("double")) / F.col("m").cast("double")
     out = out.select("cod_ibge_cidade", "month", "notifications", mean.alias("mean"), sd.alias("sd"))
     return out.withColumn("z", (F.col("notifications") - F.col("mean")) / F.col("sd"))
+
+
+def rates_by_microregion(members: DataFrame, yearly_population: DataFrame, silver: DataFrame) -> DataFrame:
+    """Yearly notifications per 100,000 inhabitants of each microregion.
+
+    The population is that of all members with one in that year, so municipalities that report
+    nothing (`silent`) count too. Notifications are counted by municipality before they meet the members.
+    """
+    counts = silver.groupBy(F.col("cod_ibge_cidade").alias("city_ibge_code"), F.year("data_notificacao").alias("year")).agg(F.count("*").alias("n"))
+    rows = members.join(yearly_population, "city_ibge_code").join(counts, ["city_ibge_code", "year"], "left")
+    found = rows.groupBy("microregion", "year").agg(
+        F.first("name").alias("name"),
+        F.count("*").alias("municipalities"),
+        F.sum("estimated_population").alias("population"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("notifications"),
+        F.count_if(F.col("n").isNull()).alias("silent"),
+    )
+    return found.withColumn("rate_per_100k", F.try_divide(F.col("notifications") * 100000.0, F.col("population")))
