@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans import citycodes, corrections, dataset_tables, datasets, geo, indicators, lake, landing, layers, matcher, models, names, notifications, population, portal, publish, quality, replay, store
+from civiclake.plans import citycodes, corrections, dataset_tables, datasets, delays, geo, indicators, lake, landing, layers, matcher, models, names, notifications, population, portal, publish, quality, replay, revisions, store
 from civiclake.operators.materialize import materialize
 from civiclake.session import fresh_workspace, workspace
 from civiclake.sources import landed_csv
@@ -87,6 +87,16 @@ def build_gold_notifications(spark: SparkSession, base: str) -> DataFrame:
     return replace_table(_gold(spark, base), "gold_notifications")
 
 
+def build_corrected_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Replaces the table of corrected gold notifications, beside gold."""
+    gold = corrections.corrected_gold(_t(spark, base, "notices"), _matches(spark, base), _t(spark, base, "city_population"))
+    return replace_table(gold, "corrected_gold_notifications")
+
+
+def estimate_unreported_notifications(spark: SparkSession, base: str) -> DataFrame:
+    return delays.estimate_unreported(_t(spark, base, "notices"))
+
+
 def quarantine_rejected_notifications(spark: SparkSession, base: str) -> DataFrame:
     rejected = notifications.rejected_from_annotated(_annotated(spark, base), _t(spark, base, "notices").columns)
     return replace_table(rejected, "silver_quarantine")
@@ -394,6 +404,18 @@ def land_changed_resources(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def report_file_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Compares the files that a landing run replaces with what they were; the table `revised_lines` gets every line that differs."""
+    root, before = fresh_workspace(spark, "revisions"), _t(spark, base, "raw_files")
+    receipts = landing.run_landing(spark, root, _t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"), before, _t(spark, base, "landing_state"))
+    versions = revisions.replaced_versions(before, landing.published_store(spark, root), receipts)
+    old, new = (materialize(datasets.repaired_files(files)) for files in versions)
+    readable = [files.where("encoding is not null") for files in (old, new)]
+    lines = materialize(revisions.revised_lines(*(a.join(b, "path", "left_semi") for a, b in (readable, readable[::-1]))))
+    replace_table(revisions.changed_lines(lines), "revised_lines")
+    return revisions.file_revisions(old, new, lines)
+
+
 def start_new_lake(spark: SparkSession, base: str) -> DataFrame:
     """Starts in a new folder, as if no run had been before."""
     return lake.start_lake(spark, fresh_workspace(spark, "lake"), _t(spark, base, "portal_manifests"), _t(spark, base, "resource_fetches"))
