@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
 from civiclake.functions.text import normalize_name, normalize_name_py
+from civiclake.operators.repeats import repeat_flags
 from civiclake.plans.citycodes import cities_by_code, coded_population, typed_code
 from civiclake.plans.notifications import clean_notifications, gold_from_silver
 from civiclake.plans.population import population_dimension
@@ -22,11 +23,14 @@ def without_republished(notices: DataFrame) -> DataFrame:
     """Each record's rows from one file only: the one that landed last (ties: the last name).
 
     Repeats within that file stay, as they may be separate notifications. The file is chosen by an
-    aggregate that is combined before rows move, however often a record occurs. A second run drops nothing.
+    aggregate that is combined before rows move, however often a record occurs. Rows whose record
+    surely occurs once stay where they are. A second run drops nothing.
     """
-    chosen = notices.groupBy(*V.NOTICE_FIELDS).agg(F.max(F.struct("loaded_at", "src_file"))["src_file"].alias("src_file"))
+    flagged, may_repeat = repeat_flags(notices, V.NOTICE_FIELDS)
+    single, repeated = (flagged.where(test).select(*notices.columns) for test in (~may_repeat, may_repeat))
+    chosen = repeated.groupBy(*V.NOTICE_FIELDS).agg(F.max(F.struct("loaded_at", "src_file"))["src_file"].alias("src_file"))
     same = [F.col(f"n.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*V.NOTICE_FIELDS, "src_file"]]
-    return notices.alias("n").join(chosen.alias("c"), reduce(lambda a, b: a & b, same), "left_semi")
+    return single.union(repeated.alias("n").join(chosen.alias("c"), reduce(lambda a, b: a & b, same), "left_semi"))
 
 
 def named_state(spelling: str) -> Column:
