@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
 from civiclake.functions.text import normalize_name, normalize_name_py
+from civiclake.operators.materialize import materialize
 from civiclake.operators.repeats import repeat_flags
 from civiclake.plans.citycodes import cities_by_code, coded_population, typed_code
 from civiclake.plans.notifications import clean_notifications, gold_from_silver
@@ -61,9 +62,9 @@ def with_home_state_cities(silver: DataFrame, home: DataFrame) -> DataFrame:
 
 
 def with_known_labels(notices: DataFrame) -> DataFrame:
-    """Notifications with misspelt labels set right; other values stay."""
+    """Notifications with misspelt labels set right; other values stay. Labels that are right aren't looked up."""
     known = F.create_map(*(F.lit(x) for label in LABELS for x in (normalize_name_py(label), label)))
-    return notices.withColumns({c: F.coalesce(F.try_element_at(known, normalize_name(F.col(c))), c) for c in LABELLED})
+    return notices.withColumns({c: F.when(F.col(c).isin(LABELS), F.col(c)).otherwise(F.coalesce(F.try_element_at(known, normalize_name(F.col(c))), c)) for c in LABELLED})
 
 
 def corrected_cities(matches: DataFrame, population: DataFrame, state: str = V.HOME_STATE) -> DataFrame:
@@ -90,9 +91,10 @@ def corrected_cities(matches: DataFrame, population: DataFrame, state: str = V.H
 def corrected_gold(notices: DataFrame, matches: DataFrame, population: DataFrame) -> DataFrame:
     """Gold from records counted once, with labels, codes and cities set right and the nearest year's population.
 
-    The notifications meet one small table, by spelling; the year is chosen in the row.
+    The notifications meet one small table, by spelling; the year is chosen in the row. That table is
+    stored first, so that its size is known and the notifications needn't move to meet it.
     """
     clean = clean_notifications(with_known_labels(without_republished(notices))).where("data_notificacao is not null and idade is not null")
-    silver = clean.join(corrected_cities(matches, population), "cidade_residencia")
+    silver = clean.join(materialize(corrected_cities(matches, population)), "cidade_residencia")
     distance = lambda e: F.struct(F.abs(e["year"] - F.year("data_notificacao")).alias("years"), e["year"], e["ord"], e["estimated_population"].alias("people"))
     return gold_from_silver(silver.withColumn("populacao_estimada", F.array_min(F.transform("estimates", distance))["people"]))

@@ -50,3 +50,11 @@ def test_republished_rows_are_dropped_without_moving_the_others(spark):
     assert rows_moved(notices.distinct()) > 300
     kept = corrections.without_republished(notices)
     assert rows_moved(kept) <= 14 and kept.count() == 300 + 2 + 2 + 1
+
+
+def test_corrected_gold_moves_no_record_of_its_own(spark):
+    people = spark.createDataFrame([(1, "x", "2020", 3100001, 10, "MG")], "ord long, city string, year string, city_ibge_code long, estimated_population long, state_code string")
+    notices = made_up_notices(spark).withColumns({"dt_notific": F.lit("05/05/2020"), "nu_idade_n": F.lit("30")})
+    matches = notices.select("id_mn_resi", F.lit("x").alias("match")).where("id_mn_resi is not null").distinct()
+    gold = corrections.corrected_gold(notices, matches, people)
+    assert rows_moved(gold) <= 14 and gold.count() == 300 + 2 + 2
