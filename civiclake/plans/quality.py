@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from civiclake import vocabulary as V
 from civiclake.functions.parse import parse_date_strict, parse_int_lenient
+from civiclake.operators.repeats import possible_repeats
 
 
 def parse_notification_dates(notices: DataFrame) -> DataFrame:
@@ -23,8 +24,11 @@ def parse_ages(notices: DataFrame) -> DataFrame:
 
 
 def duplicate_notification_rows(notices: DataFrame) -> DataFrame:
-    """Records (all 16 data fields equal, NULL equal to NULL) that occur two or more times."""
-    g = notices.groupBy(*V.NOTICE_FIELDS).agg(
+    """Records (all 16 data fields equal, NULL equal to NULL) that occur two or more times.
+
+    Only rows that may be repeats are moved to be compared.
+    """
+    g = possible_repeats(notices, V.NOTICE_FIELDS).groupBy(*V.NOTICE_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("src_file").alias("files"),
         F.min("loaded_at").alias("first_loaded_at"),

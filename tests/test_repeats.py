@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
 from civiclake.operators.repeats import possible_repeats, repeat_flags
-from civiclake.plans import corrections
+from civiclake.plans import corrections, quality
 
 
 def made_up_notices(spark):
@@ -58,3 +58,9 @@ def test_corrected_gold_moves_no_record_of_its_own(spark):
     matches = notices.select("id_mn_resi", F.lit("x").alias("match")).where("id_mn_resi is not null").distinct()
     gold = corrections.corrected_gold(notices, matches, people)
     assert rows_moved(gold) <= 14 and gold.count() == 300 + 2 + 2
+
+
+def test_duplicates_are_counted_without_moving_the_others(spark):
+    found = quality.duplicate_notification_rows(made_up_notices(spark))
+    assert rows_moved(found) <= 14
+    assert sorted((str(r.id_mn_resi), r.copies, r.files) for r in found.collect()) == [("None", 2, 2), ("both", 3, 2), ("twice", 2, 1)]
