@@ -43,11 +43,11 @@ def file_overlap_report(notices: DataFrame) -> DataFrame:
     Records are first grouped into their (sorted) set of files and counted per set; only
     then are the file pairs of each distinct set expanded. So a record repeated across many
     files costs one set, and pair expansion grows with the number of distinct file sets,
-    never with the number of rows.
+    never with the number of rows. Rows whose record surely occurs once aren't moved at all.
     """
     record = F.struct(*V.NOTICE_FIELDS)
     per_record = (
-        notices.select(record.alias("r"), "src_file")
+        possible_repeats(notices, V.NOTICE_FIELDS).select(record.alias("r"), "src_file")
         .groupBy("r")
         .agg(F.array_sort(F.collect_set("src_file")).alias("files"))
         .where(F.size("files") >= 2)

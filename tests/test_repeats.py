@@ -64,3 +64,9 @@ def test_duplicates_are_counted_without_moving_the_others(spark):
     found = quality.duplicate_notification_rows(made_up_notices(spark))
     assert rows_moved(found) <= 14
     assert sorted((str(r.id_mn_resi), r.copies, r.files) for r in found.collect()) == [("None", 2, 2), ("both", 3, 2), ("twice", 2, 1)]
+
+
+def test_shared_records_are_counted_without_moving_the_others(spark):
+    found = quality.file_overlap_report(made_up_notices(spark))
+    assert rows_moved(found) <= 14
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 2)]
