@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import re
 import zlib
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civiclake.functions.parse import parse_date_strict
 from civiclake.operators.materialize import materialize
 from civiclake.plans.datasets import column_profiles, data_lines, readable
+from civiclake.session import fresh_workspace
 from civiclake.sources.landed_csv import fields_of
 from civiclake.sources.tables import replace_table
 
 FIELDS = "dataset string, path string, line_no bigint, column_name string, type string, value string"
 MOST_DIGITS = 38  # of Spark's decimal type
+AT_ONCE = 8  # datasets that are loaded side by side
 
 
 def table_name(dataset: str) -> str:
@@ -60,18 +64,18 @@ def _shown(stored: Column, column: Row) -> Column:
     return plain_number(text) if column.type == "decimal" else text
 
 
-def _load(lines: DataFrame, dataset: str, columns: list[Row]) -> DataFrame:
-    """Replaces the dataset's table; returns its fields as the table holds them."""
+def _load(lines: DataFrame, dataset: str, columns: list[Row], out: str) -> None:
+    """Replaces the dataset's table; writes its fields, as the table holds them, to the folder ``out``."""
     names = stored_names([c.column_name for c in columns])
     place = lambda c: F.nullif(F.array_position("header", F.lit(c.column_name)), F.lit(0)).cast("int")
-    rows = lines.where(F.col("dataset") == dataset).withColumn("fields", fields_of(F.col("line")))
+    rows = lines.withColumn("fields", fields_of(F.col("line")))
     rows = rows.select("path", "line_no", *(_typed(F.try_element_at("fields", place(c)), c).alias(names[c.column_name]) for c in columns))
     table = replace_table(rows, table_name(dataset))
     fields = [
         F.struct(F.lit(c.column_name).alias("column_name"), F.lit(c.type).alias("type"), _shown(F.col(f"`{names[c.column_name].replace('`', '``')}`"), c).alias("value"))
         for c in columns
     ]
-    return table.select(F.lit(dataset).alias("dataset"), "path", "line_no", F.inline(F.array(*fields))).where("value is not null")
+    table.select(F.lit(dataset).alias("dataset"), "path", "line_no", F.inline(F.array(*fields))).where("value is not null").write.parquet(out)
 
 
 def load_dataset_tables(repaired: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def load_dataset_tables(repaired: DataFrame) -> DataFrame:
 
     A table has `path`, `line_no` and one column per header name, of the type that fits all its
     values. Decimals are as wide as their longest values; beyond 38 digits they are kept as text, so
-    none is rounded. A dataset that can't be loaded keeps its old table and doesn't stop the others;
+    none is rounded. Lines are stored by dataset first, so each load reads its own only, and several
+    datasets load at a time. A dataset that can't be loaded keeps its old table and doesn't stop the others;
     the error is raised when they are done.
     """
     spark = repaired.sparkSession
@@ -87,14 +92,23 @@ def load_dataset_tables(repaired: DataFrame) -> DataFrame:
     columns: dict[str, list[Row]] = {}
     for column in column_profiles(repaired).orderBy("dataset", "column_name").collect():  # one row per column, not per value
         columns.setdefault(column.dataset, []).append(column)
-    lines = materialize(data_lines(readable(repaired)))
-    tables, errors = [spark.createDataFrame([], FIELDS)], []
-    for dataset, found in columns.items():
+    root = fresh_workspace(spark, "datasets")
+    lines = data_lines(readable(repaired)).withColumn("folder", F.md5(F.col("dataset").cast("binary")))
+    lines.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{root}/lines")
+    stored = spark.read.schema(lines.schema).parquet(f"{root}/lines")
+
+    def load(dataset: str) -> Exception | None:
+        folder = md5(dataset.encode()).hexdigest()
         try:
-            tables.append(_load(lines, dataset, found))
+            _load(stored.where(F.col("folder") == folder), dataset, columns[dataset], f"{root}/fields/{folder}")
         except Exception as error:
             error.add_note(f"dataset {dataset}")
-            errors.append(error)
+            return error
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        errors = [e for e in pool.map(inheritable_thread_target(spark)(load), columns) if e]
     if errors:
         raise ExceptionGroup("some datasets keep their old tables", errors)
-    return reduce(DataFrame.unionByName, tables)
+    if not columns:
+        return spark.createDataFrame([], FIELDS)
+    return spark.read.schema(FIELDS).parquet(f"{root}/fields/*")
