@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly two digits, '/', two digits, '/', four digits and nothing around them.
-DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-DATE_FORMAT = "dd/MM/yyyy"
+DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+
+# Most numbers are digits alone.
+PLAIN_INT = r"^[0-9]{1,9}\z"
 
 # Optional outer white space around an optional sign, digits and an optional fraction.
 INT_TEXT = r"(?U)^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
@@ -15,13 +17,14 @@ INT_TEXT = r"(?U)^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
 def parse_date_strict(col: Column) -> Column:
     """dd/MM/yyyy text to a date; any other shape or an impossible date gives NULL."""
-    return F.when(col.rlike(DATE_TEXT), F.try_to_date(col, DATE_FORMAT))
+    year_first = F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 4, 2), F.lit("-"), F.substring(col, 1, 2))
+    return F.when(col.rlike(DATE_TEXT), year_first.try_cast("date"))
 
 
 def parse_int_lenient(col: Column) -> Column:
     """Integer part of a decimal text ('23.9' -> 23); junk or out-of-range values give NULL."""
     digits = F.regexp_extract(col, INT_TEXT, 1)
-    return F.when(col.rlike(INT_TEXT), digits.try_cast("int"))
+    return F.when(col.rlike(PLAIN_INT), col.try_cast("int")).when(col.rlike(INT_TEXT), digits.try_cast("int"))
 
 
 def cast_int_strict(col: Column, what: str) -> Column:
