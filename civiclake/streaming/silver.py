@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from civiclake import vocabulary as V
 from civiclake.operators.materialize import materialize
 from civiclake.plans import notifications
+from civiclake.plans.names import match_city_names
 from civiclake.sources.tables import path_exists
 from civiclake.streaming.common import read_arrivals, read_batches, run_batches, write_batch
 
@@ -35,14 +36,16 @@ def stream_silver(
     rows_root, bad_root = f"{gen}/silver", f"{gen}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One pass of the silver rules per batch: the annotated rows are split into the
-        # rows silver keeps and the rejects with their first failing rule.
-        annotated = notifications.annotated_notices(batch, population).transform(materialize)
+        # Only the small table of city matches is stored; the batch is split into the rows
+        # silver keeps and the rejects with their first failing rule as it is read.
+        matches = materialize(match_city_names(batch, population))
+        annotated = notifications.annotated_notices(batch, population, matches)
         write_batch(notifications.silver_from_annotated(annotated), rows_root, batch_id)
         write_batch(notifications.rejected_from_annotated(annotated, batch.columns), bad_root, batch_id)
 
     run_batches(read_arrivals(spark, source, schema, max_files), handle, f"{gen}/checkpoint")
-    empty = notifications.build_silver(spark.createDataFrame([], schema), population)
+    no_matches = spark.createDataFrame([], "id_mn_resi string, match string")
+    empty = notifications.silver_from_annotated(notifications.annotated_notices(spark.createDataFrame([], schema), population, no_matches))
     if not path_exists(spark, rows_root):
         return empty
     return read_batches(spark, rows_root, empty.schema).select(*V.SILVER_COLUMNS)
