@@ -24,11 +24,12 @@ FOLDS = 3
 
 
 def _repeat_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in REPEAT_CATEGORICAL]
+    # One indexer for all columns counts their values in one pass over the rows.
+    idx = StringIndexer(inputCols=REPEAT_CATEGORICAL, outputCols=[f"{c}_i" for c in REPEAT_CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in REPEAT_CATEGORICAL], outputCols=[f"{c}_v" for c in REPEAT_CATEGORICAL], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in REPEAT_CATEGORICAL] + ["year_f", "log_pop"], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=idx + [ohe, asm, lr])
+    return Pipeline(stages=[idx, ohe, asm, lr])
 
 
 def predict_repeat_violence(spark: SparkSession, gold: DataFrame, model_dir: str, folds: int = FOLDS) -> DataFrame:
