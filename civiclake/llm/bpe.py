@@ -4,7 +4,8 @@ Merges are applied in the order of the merge list, so unread text acts on a toke
 a chain of ever later merges. `lookahead` bounds the length of such chains; tokens that end
 further than that from the end of the text read so far are stable. Every text longer than one
 window is read that way. In a text that fits a window, the split pattern makes the tokens stable
-at the end of each word, which lets equal words be encoded once.
+at the end of each word, which lets equal words be encoded once. Where few words come again, such
+texts are encoded whole, as looking up each word would take longer.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from civiclake.llm.textarrays import Block, span_hashes
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW, KNOWN_WORDS, IDS = 1 << 14, 50_000, 1 << 16
+#: Words are encoded one by one if a block holds each of them at least so many times, on average.
+SELDOM = 8
 
 
 def _byte_of() -> dict[str, int]:
@@ -71,11 +74,10 @@ class Codec:
         self.special = tuple(t.encode() for t in special)
         self.known: dict[int, np.ndarray] = {}
 
-    def tokens(self, data: bytes) -> list[int]:
+    def tokens(self, data: bytes) -> np.ndarray:
         """Ranks of the tokens of a whole piece."""
-        if any(t in data for t in self.special):
-            return self.bpe.encode(data.decode(), allowed_special="all")
-        return self.bpe.encode_ordinary(data.decode())
+        special = "all" if any(t in data for t in self.special) else set()
+        return self.bpe.encode_to_numpy(data.decode(), allowed_special=special, disallowed_special=())
 
     def stream(self, data: bytes, window: int = WINDOW) -> Iterator[np.ndarray]:
         """Ranks of a text's tokens, in parts; holds one window at a time, whatever the length."""
@@ -84,17 +86,24 @@ class Codec:
             end = min(len(data), at + size)
             while end < len(data) and data[end] & 0xC0 == 0x80:
                 end -= 1
-            found = np.array(self.tokens(data[at:end]), np.int64)
+            found = self.tokens(data[at:end]).astype(np.int64)
             if end < len(data):
                 ends = at + np.cumsum(self.size_of[found])
-                stable = [k for k in range(int(np.searchsorted(ends, end - self.ahead, "right")), 0, -1) if data[ends[k - 1]] & 0xC0 != 0x80 and data[ends[k - 1]] != 0x27][:1]
+                last = int(np.searchsorted(ends, end - self.ahead, "right"))
+                stable = next((k for k in range(last, 0, -1) if data[ends[k - 1]] & 0xC0 != 0x80 and data[ends[k - 1]] != 0x27), 0)
                 if not stable:  # nowhere to go on from: read more first
                     size *= 2
                     continue
-                found, end = found[: stable[0]], int(ends[stable[0] - 1])
+                found, end = found[:stable], int(ends[stable - 1])
             yield found
             at, size = end, max(window, 4 * self.ahead)
 
+    def _encode_rows(self, data: bytes, offsets: np.ndarray) -> pa.ListArray:
+        """The ids of each row, made from whole texts or windows."""
+        rows = [[*self.stream(data[a:b])] if b - a > WINDOW else [self.tokens(data[a:b])] for a, b in pairwise(offsets.tolist())]
+        ends = np.cumsum([0, *(sum(map(len, parts)) for parts in rows)])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(self.id_of[np.concatenate([*chain.from_iterable(rows)]).astype(np.int64)]))
+
     def encode(self, block: Block) -> pa.ListArray:
         """The ids of each row of a block."""
         if not len(block.data):
@@ -107,6 +116,8 @@ class Codec:
         starts = np.flatnonzero(begins[:-1])
         keys, first, where = np.unique(span_hashes(block.data, starts), return_index=True, return_inverse=True)
         ends, data, words = np.append(starts[1:], len(block.data)), block.data.tobytes(), []
+        if len(first) * SELDOM > len(starts):
+            return self._encode_rows(data, block.offsets)
         plain = self.bpe.encode_ordinary if not any(t in data for t in self.special) else None
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -116,7 +127,7 @@ class Codec:
                 if b - a > WINDOW:
                     found = np.concatenate([*self.stream(data[a:b])]).tolist()
                 else:
-                    found = plain(data[a:b].decode()) if plain else self.tokens(data[a:b])
+                    found = plain(data[a:b].decode()) if plain else self.tokens(data[a:b]).tolist()
                 if b - a < 64:
                     self.known[key] = found
             words.append(found)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -26,6 +27,8 @@ from civiclake.llm.textarrays import mix
 from civiclake.operators.materialize import materialize
 
 ROUNDS = 4
+#: Shards are written in so many parts, one after another; only one part's tokens are shuffled at a time.
+PARTS = 4
 
 
 def _feistel(x: np.ndarray, half: int, key: int, back: bool) -> np.ndarray:
@@ -154,7 +157,8 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     same file. `folder` is storage that all executors reach. No sequences give no files.
     """
     index = StructType([f for f in sequences.schema if f.name != "tokens"])
-    return materialize(sequences.mapInArrow(lambda batches: _write(batches, folder), index))
+    parts = (sequences.where(F.col("shard") % PARTS == i) for i in range(PARTS))
+    return reduce(DataFrame.union, [materialize(part.mapInArrow(lambda batches: _write(batches, folder), index)) for part in parts])
 
 
 def read_tokens(index: DataFrame, folder: str, length: int = 512, end: int = 50256) -> DataFrame:

@@ -25,6 +25,16 @@ def test_ids_and_texts_equal_the_library(both):
     assert [bpe.decoder(bpe.default_file()).decode(np.array(i, int)) for i in ids] == [t or "" for t in texts]
 
 
+@pytest.mark.parametrize("seldom", [0, 1 << 40])
+def test_words_and_whole_texts_give_the_same_ids(both, monkeypatch, seldom):
+    codec, library = both
+    monkeypatch.setattr(bpe, "SELDOM", seldom)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(PIECES, k=rng.choice([0, 3, 40, 9000]))) for _ in range(60)] + [None]
+    ids = pa.concat_arrays([codec.encode(b) for b in row_blocks(pa.array(texts))]).to_pylist()
+    assert ids == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("unit", ["ab", "=", " ", "\n", "'", "aaaa", "　", "the"])
 def test_small_windows_give_the_same_ids(both, unit):
     codec, library = both

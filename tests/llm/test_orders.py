@@ -68,6 +68,19 @@ def test_sequences_lie_at_their_places_and_reading_resumes(spark, odd_documents,
     assert later == back[150:]
 
 
+def test_shards_are_shuffled_in_parts(odd_documents, scratch, monkeypatch):
+    rows, sizes = token_shards.training_order(odd_documents, length=64, rows_per_shard=10), []
+
+    def stored(part, whole=token_shards.materialize):
+        out = whole(part)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(token_shards, "materialize", stored)
+    index = token_shards.write_shards(rows, f"{scratch}/parts")
+    assert sum(sizes) == rows.count() == index.select("slot").distinct().count() and 2 * max(sizes) < sum(sizes)
+
+
 def test_tokens_of_each_document_decode_to_its_text(odd_documents):
     """The ids of a document's sequences, in the order of their pieces, are its text and one end token."""
     coder = Tokenizer.from_file(default_file())
