@@ -20,7 +20,7 @@ from civiclake.llm.frames import lists, map_blocks
 from civiclake.llm.minhash import WORDS, band_keys, signature
 from civiclake.llm.ngram_join import _alike, _class, _compare, _parity, _row_sets, components_of, links_between
 from civiclake.llm.textarrays import Block
-from civiclake.operators.materialize import materialize
+from civiclake.operators.materialize import materialize, materialize_last
 
 
 def _measure(block: Block, rows_per_band: int, seen: set[int]) -> list:
@@ -75,7 +75,12 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     """(key, component_id) for the documents that are near copies of one with a smaller key, directly or through others.
 
     A component's id is its smallest key; documents that aren't listed are the first of their group or alone.
+    Only this result stays in storage, not the signatures and sets that it comes from.
     """
-    texts, classes, _ = _linked(docs, key, text, percent, rows_per_band)
-    found = texts.join(classes.select("class", "component"), "class").where("component < id")
-    return found.groupBy(F.col("id").alias(key)).agg(F.min("component").alias("component_id"))
+
+    def groups() -> DataFrame:
+        texts, classes, _ = _linked(docs, key, text, percent, rows_per_band)
+        found = texts.join(classes.select("class", "component"), "class").where("component < id")
+        return found.groupBy(F.col("id").alias(key)).agg(F.min("component").alias("component_id"))
+
+    return materialize_last(groups)

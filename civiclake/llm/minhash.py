@@ -86,5 +86,6 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
 
 def likeness(a: str, b: str) -> Column:
     """Share of permutations on which two fingerprints agree: an estimate of the Jaccard similarity."""
-    same = F.filter(F.sequence(F.lit(1), F.lit(4 * PERMUTATIONS - 3), F.lit(4)), lambda i: F.substr(F.col(a), i, F.lit(4)) == F.substr(F.col(b), i, F.lit(4)))
+    x, y = (F.col(c).cast("binary") for c in (a, b))  # bytes are found by their place, characters by counting
+    same = F.filter(F.sequence(F.lit(1), F.lit(4 * PERMUTATIONS - 3), F.lit(4)), lambda i: F.substr(x, i, F.lit(4)) == F.substr(y, i, F.lit(4)))
     return F.size(same) / F.lit(float(PERMUTATIONS))

@@ -1,9 +1,11 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 
 from civiclake.llm import band_join, minhash, ngram_join
+from civiclake.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,6 +87,13 @@ def test_band_groups_equal_brute_force(spark):
     assert band_join.copy_groups(rows.limit(0)).count() == 0
 
 
+def test_band_groups_leave_only_their_table(spark):
+    stored = lambda: {f.name for f in Path(ensure_checkpoint_dir(spark).removeprefix("file:"), "civiclake-materialized").glob("*")}
+    earlier = stored()
+    groups = band_join.copy_groups(spark.createDataFrame(made_up_copies(), "doc_id long, text string"))
+    assert len(stored() - earlier) == 1 and groups.count() > 10
+
+
 def test_parity_bits_never_overstate_a_difference():
     rng = np.random.default_rng(3)
     for n in [1, 2, 63, 64, 65, 200, 5000]:
