@@ -12,9 +12,10 @@ def number_in_order(rows: DataFrame, order: list[Column], name: str = "position"
     """Adds ``name``: 1, 2, 3, ... in ``order``; rows equal there are numbered in any order.
 
     The rows are dealt by ranges of the order and stored sorted. A row's position follows from its
-    place in its task and the number of rows in the tasks before.
+    place in its task and the number of rows in the tasks before. They are stored once before that,
+    as Spark reads them all to find the ranges and again to deal them out.
     """
-    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_rows = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(sorted_rows.select(F.struct(*rows.columns).alias("row"), F.monotonically_increasing_id().alias("id")))
     placed = placed.withColumn("task", F.shiftright("id", 33))
     tasks = placed.groupBy("task").agg(F.count("*").alias("n"), F.min("id").alias("first"))

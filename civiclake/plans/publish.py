@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.csv
 from pyspark.sql import DataFrame
@@ -32,16 +34,34 @@ def numbered_pages(gold: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write each page as the CSV file ``folder/<page>.csv``, its rows in order: (page, path, size_bytes, content_md5).
 
-    A page is small whatever the number of rows, so one task can hold it. Pages of an earlier run
-    can't linger if every run gets a folder of its own.
+    A page is small whatever the number of rows, so one task can hold it. Rows become CSV where they
+    are read; a page's pieces, each of rows without a gap, are then moved and joined in order, which
+    moves far less than the rows do. Pages of an earlier run can't linger if every run gets a folder of its own.
     """
-    def as_csv(rows: pa.Table) -> pa.Table:
-        out = io.BytesIO()
-        pyarrow.csv.write_csv(rows.sort_by("position").drop_columns(["page"]), out)
-        page = rows["page"][0].as_py()
-        return pa.table({"page": pa.array([page], pa.int64()), "path": [f"{page}.csv"], "content": pa.array([out.getvalue()], pa.binary())})
+    columns = [c for c in pages.columns if c != "page"]
 
-    return write_files(pages.groupBy("page").applyInArrow(as_csv, "page long, path string, content binary"), folder)
+    def as_csv(rows: pa.Table, header: bool) -> bytes:
+        out = io.BytesIO()
+        pyarrow.csv.write_csv(rows, out, pyarrow.csv.WriteOptions(include_header=header))
+        return out.getvalue()
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch]).sort_by("position")
+            page, position = rows["page"].to_numpy(), rows["position"].to_numpy()
+            cuts = np.flatnonzero((np.diff(page) != 0) | (np.diff(position) != 1)) + 1
+            starts = np.array([0, *cuts])
+            texts = [as_csv(rows.select(columns).slice(start, end - start), False) for start, end in zip(starts, [*cuts, len(rows)])]
+            yield pa.record_batch({"page": page[starts], "position": position[starts], "content": pa.array(texts, pa.binary())})
+
+    header = as_csv(pa.table({c: pa.array([], pa.string()) for c in columns}), True)
+
+    def as_file(parts: pa.Table) -> pa.Table:
+        page, content = parts["page"][0].as_py(), b"".join([header, *parts.sort_by("position")["content"].to_pylist()])
+        return pa.table({"page": pa.array([page], pa.int64()), "path": [f"{page}.csv"], "content": pa.array([content], pa.binary())})
+
+    parts = pages.mapInArrow(pieces, "page long, position long, content binary")
+    return write_files(parts.groupBy("page").applyInArrow(as_file, "page long, path string, content binary"), folder)
 
 
 def release_levels(gold: DataFrame, least: int = LEAST_GROUP) -> DataFrame:

@@ -1,14 +1,18 @@
 """Published pages and releases, and corrections, against plain computations over the smallest tables."""
 
 import glob
+import io
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
+from civiclake.operators.materialize import materialize
 from civiclake.plans import catalog, corrections, publish
+from plans import rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +38,35 @@ def test_pages_do_not_depend_on_the_order_of_rows(spark, gold, scratch):
         assert [line.split(",")[0] for line in file][1:] == [str(i) for i in range(1001, 2001)]
 
 
+def test_pages_are_whole_whatever_the_order_they_are_read_in(spark, scratch):
+    """Made-up rows with quotes, line breaks and missing values, read in no order and with gaps between neighbours."""
+    text = F.element_at(F.array(F.lit('a "b"'), F.lit("c\nd,"), F.lit(None), F.lit("")), (F.col("id") % 4 + 1).cast("int"))
+    rows = spark.range(1, 2351).select(((F.col("id") - 1) / 1000).cast("long").alias("page"), F.col("id").alias("position"), text.alias("text"), F.lit(None).cast("date").alias("day"))
+    for name, table in {"sorted": rows, "mixed": rows.orderBy(F.rand(1)), "none": rows.where("page > 9")}.items():
+        assert publish.write_pages(table, f"{scratch}/{name}").count() == (0 if name == "none" else 3)
+    for page in range(3):
+        plain = io.BytesIO()
+        pyarrow.csv.write_csv(rows.where(F.col("page") == page).drop("page").toArrow().sort_by("position"), plain)
+        for name in ("sorted", "mixed"):
+            with open(f"{scratch}/{name}/{page}.csv", "rb") as file:
+                assert file.read() == plain.getvalue()
+
+
+def test_pages_are_moved_in_pieces_and_gold_is_computed_once(spark, gold, scratch, monkeypatch):
+    computed, moved = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    pages = materialize(publish.numbered_pages(gold.mapInArrow(counted, gold.schema), 1000))
+    assert computed.value == pages.count()
+    monkeypatch.setattr(publish, "write_files", lambda files, folder: moved.append(rows_moved(files)))
+    publish.write_pages(pages, f"{scratch}/unused")
+    assert 0 < moved[0] < pages.count() / 100
+
+
 def test_release_equals_the_stepwise_rule(spark, gold, base):
     left, want = gold.collect(), Counter()
     month, city, rest = lambda r: r.data_notificacao.strftime("%Y-%m"), lambda r: r.cod_ibge_cidade, lambda r: (r.faixa_etaria, r.raca_cor)

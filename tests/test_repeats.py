@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from civiclake import vocabulary as V
 from civiclake.operators.repeats import possible_repeats, repeat_flags
 from civiclake.plans import corrections, quality
+from plans import rows_moved
 
 
 def made_up_notices(spark):
@@ -27,24 +28,6 @@ def test_no_repeat_is_missed_however_few_the_slots(spark):
     assert {"both", "twice", None} <= cities and len(cities) < 303
 
 
-def rows_moved(df):
-    """The most rows that any exchange of the executed plan has written."""
-    df.collect()
-    found, todo = [0], [df._jdf.queryExecution().executedPlan()]
-    while todo:
-        plan = todo.pop()
-        kind = plan.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            todo.append(plan.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            todo.append(plan.plan())
-        if kind == "ShuffleExchangeExec":
-            found.append(plan.metrics().apply("shuffleRecordsWritten").value())
-        children = plan.children()
-        todo += [children.apply(i) for i in range(children.size())]
-    return max(found)
-
-
 def test_republished_rows_are_dropped_without_moving_the_others(spark):
     notices = made_up_notices(spark)
     assert rows_moved(notices.distinct()) > 300
