watermarked_monthly_counts: tell late rows by the first load of each date

Symptom: counting one batch went through the grouped notifications five times and computed the watermark twice.
Evidence: over 4.5 million notifications the watermark was worked out for each of 4.1 million load times, sorted and joined back to the rows, once for the checkpoint and once for the counts; 728 MB were shuffled.
Fix: a row is late if any date more than 90 days after its own was loaded before it, so the first load time of each date is enough. That is one row per date, worked out once and sent to every task; the notifications stay where they were read until they are counted.
Effect: at 1 GB of input CPU 1258 -> 461 s, shuffle 6.70 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 2.15 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 470 -> 84 MB; at 6 GB of input CPU 6074 -> 1713 s, shuffle 39.73 -> 0.64 GB, spill 0.08 -> 0.00 GB, read 31.68 -> 12.87 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 520 -> 84 MB; with hot keys, at 1 GB of input CPU 1358 -> 443 s, shuffle 6.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 2.13 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -66,18 +66,15 @@ def stream_monthly_counts(
     return spark.read.parquet(latest)
 
 
-def watermarks(rows: DataFrame, steps: DataFrame | None = None) -> DataFrame:
+def watermarks(rows: DataFrame) -> DataFrame:
     """For each loaded_at, its greatest date ``top`` and ``newest``, the greatest date of all
-    strictly earlier ones. ``steps`` adds (loaded_at, top) pairs of earlier batches.
+    strictly earlier ones.
 
     The running maximum is a two-level prefix scan: per-timestamp maxima, prefix over
     hourly buckets (a small table) and prefix within each bucket, so no global window
     gathers the rows in one task.
     """
-    tops = rows.select("loaded_at", F.col("d").alias("top"))
-    if steps is not None:
-        tops = tops.unionByName(steps)
-    ts = tops.where("loaded_at is not null").groupBy("loaded_at").agg(F.max("top").alias("top"))
+    ts = rows.where("loaded_at is not null").groupBy("loaded_at").agg(F.max("d").alias("top"))
     ts = ts.withColumn("bucket", F.date_trunc("hour", F.col("loaded_at").cast("timestamp")))
     buckets = ts.groupBy("bucket").agg(F.max("top").alias("b_max"))
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,6 +84,15 @@ def watermarks(rows: DataFrame, steps: DataFrame | None = None) -> DataFrame:
     return ts.select("loaded_at", "top", F.greatest("before_bucket", "within").alias("newest"))
 
 
+def closing_times(days: DataFrame, tolerance_days: int) -> DataFrame:
+    """For each date ``d``, the first loaded_at of any date more than ``tolerance_days`` after it: rows loaded later are late.
+
+    ``days`` has one row for each date, with its first loaded_at, so one task can go through them all.
+    """
+    later = Window.orderBy(-F.unix_date("d")).rangeBetween(Window.unboundedPreceding, -tolerance_days - 1)
+    return days.select("d", F.min("loaded_at").over(later).alias("closed_at"))
+
+
 def stream_watermarked_counts(
     spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str, max_files: int | None = None,
     tolerance_days: int = 90,
@@ -97,27 +103,33 @@ def stream_watermarked_counts(
     all earlier ones; a row without loaded_at is never late. Each version of the result keeps
     the steps at which the newest date rose, at most one per date, so the counts do not depend
     on where the stream is cut into batches, even between rows of one loaded_at.
+
+    All this follows from when each date was first loaded. That is one row per date, however many
+    notifications arrive, so the notifications themselves stay in place until they are counted.
     """
     rows = counted_rows(read_arrivals(spark, source, schema, max_files))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = _latest_version(spark, out, batch_id - 1)
-        steps = spark.read.parquet(f"{out}/steps/{prev.rsplit('/', 1)[1]}") if prev else None
-        groups = batch.groupBy("city_key", "month", "d", "loaded_at").agg(F.count("*").alias("n")).persist()
-        marks = watermarks(groups, steps)
-        rises = marks.where("newest is null or top > newest").select("loaded_at", "top")
+        batch = batch.persist()
+        seen = batch.select("d", "loaded_at")
+        if prev:
+            steps = spark.read.parquet(f"{out}/steps/{prev.rsplit('/', 1)[1]}")
+            seen = seen.unionByName(steps.withColumnRenamed("top", "d"))
+        days = seen.groupBy("d").agg(F.min("loaded_at").alias("loaded_at")).persist()
+        rises = watermarks(days).where("newest is null or top > newest").select("loaded_at", "top")
         rises.write.mode("overwrite").parquet(f"{out}/steps/v={batch_id}")
-        late = F.coalesce(F.datediff("newest", "d") > tolerance_days, F.lit(False))
-        counts = groups.join(marks.select("loaded_at", "newest"), "loaded_at", "left").select(
-            "city_key", "month", F.when(late, 0).otherwise(F.col("n")).alias("notifications"),
-            F.when(late, F.col("n")).otherwise(0).alias("dropped_late"),
+        late = F.coalesce(F.col("loaded_at") > F.col("closed_at"), F.lit(False))
+        counts = batch.join(F.broadcast(closing_times(days, tolerance_days)), "d").select(
+            "city_key", "month", F.when(late, 0).otherwise(1).alias("notifications"), F.when(late, 1).otherwise(0).alias("dropped_late")
         )
         if prev:
             counts = counts.unionByName(spark.read.parquet(prev))
         counts.groupBy("city_key", "month").agg(
             F.sum("notifications").alias("notifications"), F.sum("dropped_late").alias("dropped_late")
         ).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
-        groups.unpersist()
+        days.unpersist()
+        batch.unpersist()
 
     run_batches(rows, handle, checkpoint)
     latest = _latest_version(spark, out, 1 << 30)

@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 
 from civiclake.functions.text import normalize_name_py
+from civiclake.streaming import counts
 from civiclake.streaming.counts import stream_monthly_counts, stream_watermarked_counts
 
 
@@ -68,3 +69,19 @@ def test_watermark_does_not_depend_on_where_the_stream_is_cut(spark, scratch):
     assert results[0] == [
         ("a", "2020-01-01", 1, 0), ("a", "2020-12-01", 1, 0), ("b", "2020-02-01", 1, 1), ("c", "2019-01-01", 1, 0), ("c", "2020-12-01", 1, 0),
     ]
+
+
+def test_the_watermark_follows_from_one_row_per_date(spark, scratch, monkeypatch):
+    """Made-up arrivals on three dates, 90 and 91 days before the newest, with repeats and missing or unreadable values."""
+    first = datetime.datetime(2021, 5, 1)
+    rows = [("a", "01/04/2021", first)] * 2 + [("a", day, first + datetime.timedelta(minutes=i)) for i in range(50) for day in ("01/01/2021", "31/12/2020")]
+    rows += [("a", "31/12/2020", None), (None, "01/01/2022", first), ("a", None, first), ("a", "31/02/2022", first)]
+    table = spark.createDataFrame(rows, "id_mn_resi string, dt_notific string, loaded_at timestamp")
+    table.write.parquet(f"{scratch}/arrived")
+    sizes, watermarks = [], counts.watermarks
+    monkeypatch.setattr(counts, "watermarks", lambda seen, *more: sizes.append(seen.count()) or watermarks(seen, *more))
+    found = stream_watermarked_counts(spark, f"{scratch}/arrived", table.schema, f"{scratch}/out", f"{scratch}/ck")
+    assert sorted((r.month.isoformat(), r.notifications, r.dropped_late) for r in found.collect()) == [
+        ("2020-12-01", 2, 49), ("2021-01-01", 50, 0), ("2021-04-01", 2, 0),
+    ]
+    assert sizes == [3]
