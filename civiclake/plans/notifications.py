@@ -156,8 +156,13 @@ def annotated_notices(notices: DataFrame, population: DataFrame, matches: DataFr
 
 
 def silver_from_annotated(annotated: DataFrame) -> DataFrame:
-    """Silver rows out of annotated rows: the kept ones, with silver's columns."""
-    kept = annotated.where(F.col("reason").isNull())
+    """Silver rows out of annotated rows: the kept ones, with silver's columns.
+
+    What kept rows must have is asked of each column too: Spark can't see it in ``reason``, and so
+    drops most rejected rows before the joins behind ``annotated`` rather than after.
+    """
+    needed = ["data_notificacao", "idade", "match", "city_ibge_code", "estimated_population"]
+    kept = annotated.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed], F.col("reason").isNull() & keeps_city_and_flags()))
     cols = []
     for src, dst in V.SILVER_NAMES.items():
         if src in ("dt_notific", "nu_idade_n"):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from civiclake import vocabulary as V
 from civiclake.plans import notifications
+from civiclake.plans.names import match_city_names
+from plans import rows_moved
 
 POPULATION = [
     (1, "Belo Horizonte", "2021", 1001, 2500000, "MG"),
@@ -102,6 +104,19 @@ def test_silver_from_annotated_equals_silver(spark):
     assert sorted(map(tuple, via.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
 
 
+def test_rejected_rows_do_not_reach_the_joins_of_silver(spark):
+    notices, population = _frames(spark)
+    matches = match_city_names(notices, population).localCheckpoint()
+    rejected = notices.where("src_file in ('nocity', 'flagnull', 'baddate', 'noage')")
+    many = notices.union(rejected.crossJoin(spark.range(50)).drop("id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_moved(notifications.silver_from_annotated(notifications.annotated_notices(many, population, matches))) <= max(notices.count(), population.count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_rejects_partition_the_rows(spark):
     notices, population = _frames(spark)
     kept = notifications.build_silver(notices, population).count()
